@@ -1,0 +1,20 @@
+"""Joins whose strategy depends on a checked size of the smaller side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension-like side that may be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its counted size is below ``limit`` rows.
+
+    Above the limit the join is left to Spark's shuffle strategies (with
+    adaptive execution splitting skewed partitions).
+    """
+    if small.count() <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -11,6 +12,8 @@ def _norm(v, digits=6):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     return v
