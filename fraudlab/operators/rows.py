@@ -42,18 +42,18 @@ def weighted_row_number(df: DataFrame, order_by, weight: str, name: str = "id",
     parted = (
         df.repartitionByRange(n, *ordered)
         .sortWithinPartitions(*ordered)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__wrn_pid", F.spark_partition_id())
+        .withColumn("__wrn_pos", F.monotonically_increasing_id())
     ).checkpoint(eager=True)
-    totals = parted.groupBy("_pid").agg(F.sum(weight).alias("_w"))
+    totals = parted.groupBy("__wrn_pid").agg(F.sum(weight).alias("__wrn_w"))
     offsets = totals.select(
-        "_pid", (F.sum("_w").over(Window.orderBy("_pid")) - F.col("_w")).alias("_offset")
+        "__wrn_pid", (F.sum("__wrn_w").over(Window.orderBy("__wrn_pid")) - F.col("__wrn_w")).alias("__wrn_offset")
     )
-    within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = parted.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + F.sum(weight).over(within) - F.col(weight) + F.lit(1)).cast("long")
+    within = Window.partitionBy("__wrn_pid").orderBy("__wrn_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = parted.join(F.broadcast(offsets), "__wrn_pid").withColumn(
+        name, (F.col("__wrn_offset") + F.sum(weight).over(within) - F.col(weight) + F.lit(1)).cast("long")
     )
-    return numbered.drop("_pid", "_pos", "_offset")
+    return numbered.drop("__wrn_pid", "__wrn_pos", "__wrn_offset")
 
 
 def global_row_number(df: DataFrame, order_by, name: str = "id", num_partitions: int | None = None) -> DataFrame:
