@@ -139,9 +139,9 @@ def max_payment_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Compromise windows and labelled payments, shared by the SQL statements below.
-LABELLED_PAYMENTS_SQL = """
-WITH terminal_windows AS (
+# Distinct (entity, day) rows covered by each schedule's windows, as SQL common table expressions.
+WINDOW_DAYS_CTES = """
+terminal_windows AS (
   SELECT DISTINCT s.entity_id, s.start_day + r.i AS day
   FROM (SELECT unnest([ter_1, ter_2]) AS entity_id, day AS start_day FROM compromised_terminals) s
   CROSS JOIN range(28) AS r(i)
@@ -152,7 +152,10 @@ customer_windows AS (
   FROM (SELECT unnest([cust_1, cust_2]) AS entity_id, day AS start_day FROM compromised_customers) s
   CROSS JOIN range(14) AS r(i)
   WHERE s.entity_id IS NOT NULL
-),
+)"""
+
+# Compromise windows and labelled payments, shared by the SQL statements below.
+LABELLED_PAYMENTS_SQL = "WITH" + WINDOW_DAYS_CTES + """,
 flagged AS (
   SELECT p.*,
          CAST(CASE WHEN cw.entity_id IS NOT NULL THEN 3

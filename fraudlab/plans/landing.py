@@ -9,6 +9,7 @@ from fraudlab import schemas
 from fraudlab.functions.rules import epoch_day_utc
 from fraudlab.operators import labels as L
 from fraudlab.operators.quality import dedupe
+from fraudlab.plans.labelling import WINDOW_DAYS_CTES
 from fraudlab.sources import csvtext, landed
 from fraudlab.sources import tables as T
 
@@ -173,3 +174,22 @@ SELECT p.batch_id, CAST(p.deliveries AS BIGINT) AS deliveries, p.first_at AS fir
        pr.min_in = p.deliveries AS identical
 FROM per p JOIN presence pr ON p.batch_id = pr.batch_id
 """
+
+STREAM_LABEL_LANDED_PAYMENTS_SQL = LANDED_LINES_SQL.rstrip() + "," + WINDOW_DAYS_CTES + """,
+flagged AS (
+  SELECT r.batch_id, r.line_no, r.ts AS TX_DATETIME, r.cust AS CUSTOMER_ID, r.term AS TERMINAL_ID,
+         r.amount, r.secs AS TX_TIME_SECONDS, r.days AS TX_TIME_DAYS,
+         CAST(CASE WHEN cw.entity_id IS NOT NULL THEN 3
+                   WHEN tw.entity_id IS NOT NULL THEN 2
+                   WHEN r.amount > 220 THEN 1 ELSE 0 END AS INTEGER) AS TX_FRAUD_SCENARIO
+  FROM reasons r
+  LEFT JOIN terminal_windows tw ON r.term = tw.entity_id AND r.days = tw.day
+  LEFT JOIN customer_windows cw ON r.cust = cw.entity_id AND r.days = cw.day
+  WHERE r.reason IS NULL
+)
+SELECT batch_id, line_no, TX_DATETIME, CUSTOMER_ID, TERMINAL_ID,
+       CASE WHEN TX_FRAUD_SCENARIO = 3 THEN amount * 5 ELSE amount END AS TX_AMOUNT,
+       TX_TIME_SECONDS, TX_TIME_DAYS, TX_FRAUD_SCENARIO,
+       CAST(CASE WHEN TX_FRAUD_SCENARIO > 0 THEN 1 ELSE 0 END AS INTEGER) AS TX_FRAUD
+FROM flagged
+"""
