@@ -23,7 +23,7 @@ def scenario_counts(labelled: DataFrame) -> DataFrame:
     """Rows per fraud scenario, always all four scenarios, with their share of all rows."""
     counts = labelled.groupBy("TX_FRAUD_SCENARIO").agg(F.count(F.lit(1)).alias("n_payments"))
     spark = labelled.sparkSession
-    all_scenarios = spark.createDataFrame([(s,) for s in SCENARIOS], "TX_FRAUD_SCENARIO int")
+    all_scenarios = spark.range(len(SCENARIOS)).select(F.col("id").cast("int").alias("TX_FRAUD_SCENARIO"))
     full = all_scenarios.join(F.broadcast(counts), "TX_FRAUD_SCENARIO", "left").select(
         "TX_FRAUD_SCENARIO", F.coalesce("n_payments", F.lit(0)).cast("long").alias("n_payments")
     )

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlab import schemas
-from fraudlab.sources.joins import join_checked
 
 # Field patterns of a landed line, as regular expressions over trimmed fields.
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)Z?$"
@@ -101,13 +100,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each batch's first delivery (earliest ``landed_at``); later deliveries dropped.
 
-    The per-batch minimum is a small aggregate (one row per batch) joined
-    back with a size check, so a batch holding a large share of all lines is
-    never gathered in one task.
+    The per-batch minimum is a map-side combined aggregate (one row per
+    batch) joined back as a semi-join, so a batch holding a large share of all
+    lines is never gathered in one task; adaptive execution broadcasts the
+    per-batch table when its measured size is small.
     """
     firsts = lines.groupBy("batch_id").agg(F.min("landed_at").alias("_first"))
-    kept = join_checked(lines, firsts, (lines["batch_id"] == firsts["batch_id"]) & (lines["landed_at"] == firsts["_first"]), "left_semi")
-    return kept
+    cond = (lines["batch_id"] == firsts["batch_id"]) & (lines["landed_at"] == firsts["_first"])
+    return lines.join(firsts, cond, "left_semi")
 
 
 def valid_payments(parsed: DataFrame) -> DataFrame:
