@@ -46,7 +46,7 @@ def payment_lines(tx: DataFrame) -> DataFrame:
 def labelled_lines(labelled: DataFrame) -> DataFrame:
     """Labelled payments as CSV text: one header line (``is_header`` true), then one line per row."""
     spark = labelled.sparkSession
-    header = spark.createDataFrame([(True, header_line(schemas.LABELLED_PAYMENTS))], "is_header boolean, line string")
+    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(header_line(schemas.LABELLED_PAYMENTS)).alias("line"))
     body = labelled.select(F.lit(False).alias("is_header"), format_lines(labelled, schemas.LABELLED_PAYMENTS).alias("line"))
     return header.unionByName(body)
 

@@ -126,3 +126,30 @@ def test_salted_join_matches_broadcast(spark):
     )
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == tx.count()
+
+
+def test_approx_distinct_within_bounds(spark):
+    d = sf_dir("sf0.1")
+    est = {r.TERMINAL_ID: r.n_customers_est for r in P.approx_distinct_customers_per_terminal(spark, d).collect()}
+    con = duck(d)
+    exact = dict(con.execute("SELECT TERMINAL_ID, count(DISTINCT CUSTOMER_ID) FROM payments GROUP BY 1").fetchall())
+    assert est.keys() == exact.keys()
+    close = sum(1 for k in exact if abs(est[k] - exact[k]) <= max(1, 0.05 * exact[k]))
+    assert close >= 0.99 * len(exact)
+    assert all(abs(est[k] - exact[k]) <= max(2, 0.15 * exact[k]) for k in exact)
+
+
+def test_quantiles_within_rank_error(spark):
+    d = sf_dir("sf0.1")
+    got = {r.TX_FRAUD_SCENARIO: r for r in P.amount_quantiles_by_scenario(spark, d).collect()}
+    amounts = {}
+    for r in P.label_transactions(spark, d).where("TX_AMOUNT is not null").select("TX_FRAUD_SCENARIO", "TX_AMOUNT").collect():
+        amounts.setdefault(r.TX_FRAUD_SCENARIO, []).append(r.TX_AMOUNT)
+    assert got.keys() == amounts.keys()
+    for s, vals in amounts.items():
+        vals.sort()
+        n = len(vals)
+        assert got[s].n == n
+        for q, v in ((0.5, got[s].p50), (0.9, got[s].p90), (0.99, got[s].p99)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
