@@ -57,9 +57,15 @@ def normal_column(df, keys, mean, std, seed: int, name: str):
     return df.withColumn(name, _col(mean) + _col(std) * standard_normal(seed, name, *keys))
 
 
+def usable_rate(rate) -> Column:
+    """The rate as a double, with NaN or negative rates treated as 0 (no events)."""
+    r = _col(rate).cast("double")
+    return F.when(F.isnan(r) | (r < 0), F.lit(0.0)).otherwise(r)
+
+
 def poisson_terms(rate) -> Column:
     """Number of CDF terms that covers a Poisson(rate) draw beyond any practical doubt."""
-    r = _col(rate)
+    r = usable_rate(rate)
     return (F.ceil(r + F.lit(12.0) * F.sqrt(r)) + F.lit(12)).cast("int")
 
 
@@ -70,7 +76,7 @@ def poisson_cdf(rate) -> Column:
     once per entity, not per draw. Rates whose ``exp(-rate)`` underflows are
     rejected, as inversion would then always return the last term.
     """
-    r = _col(rate).cast("double")
+    r = usable_rate(rate)
     p0 = F.exp(-r)
     init = F.struct(F.array(p0).alias("cdf"), p0.alias("p"))
 

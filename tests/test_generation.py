@@ -180,3 +180,9 @@ def test_build_fraud_dataset(spark, scratch):
     assert labelled.count() == payments.count() > 0
     terminals, customers = G.read_published_profiles(spark, f"{out}/profiles")
     assert customers.count() == T.customer_profiles(spark, d).select("CUSTOMER_ID").distinct().count()
+
+
+def test_unusable_rates_give_no_events(spark):
+    df = spark.createDataFrame([(1, -1.0), (2, float("nan")), (3, 0.0)], "id long, rate double")
+    rows = D.poisson_column(df, ["id"], "rate", 3, "k").collect()
+    assert [r.k for r in rows] == [0, 0, 0]
