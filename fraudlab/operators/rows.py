@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1_000_000
 
 
+def default_partitions(spark) -> int:
+    """Partitions for a range-partitioned numbering: the cluster's shuffle setting or its cores, whichever is larger."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -37,7 +43,7 @@ def weighted_row_number(df: DataFrame, order_by, weight: str, name: str = "id",
     ordering are numbered in an arbitrary but fixed order. The input is range
     partitioned and checkpointed, so numbers are stable across retries.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or default_partitions(df.sparkSession)
     ordered = _order_cols(order_by)
     parted = (
         df.repartitionByRange(n, *ordered)

@@ -181,6 +181,35 @@ SELECT TX_DATETIME, CUSTOMER_ID, TERMINAL_ID, TX_AMOUNT, TX_TIME_SECONDS, TX_TIM
 FROM labelled
 """
 
+LABEL_TRANSACTIONS_WITH_COPIES_SQL = """
+WITH terminal_entries AS (
+  SELECT s.entity_id, s.start_day + r.i AS day
+  FROM (SELECT unnest([ter_1, ter_2]) AS entity_id, day AS start_day FROM compromised_terminals) s
+  CROSS JOIN range(28) AS r(i)
+  WHERE s.entity_id IS NOT NULL
+),
+customer_entries AS (
+  SELECT s.entity_id, s.start_day + r.i AS day
+  FROM (SELECT unnest([cust_1, cust_2]) AS entity_id, day AS start_day FROM compromised_customers) s
+  CROSS JOIN range(14) AS r(i)
+  WHERE s.entity_id IS NOT NULL
+),
+flagged AS (
+  SELECT p.*,
+         CAST(CASE WHEN cw.entity_id IS NOT NULL THEN 3
+                   WHEN tw.entity_id IS NOT NULL THEN 2
+                   WHEN p.TX_AMOUNT > 220 THEN 1 ELSE 0 END AS INTEGER) AS TX_FRAUD_SCENARIO
+  FROM payments p
+  LEFT JOIN terminal_entries tw ON p.TERMINAL_ID = tw.entity_id AND p.TX_TIME_DAYS = tw.day
+  LEFT JOIN customer_entries cw ON p.CUSTOMER_ID = cw.entity_id AND p.TX_TIME_DAYS = cw.day
+)
+SELECT TX_DATETIME, CUSTOMER_ID, TERMINAL_ID,
+       CASE WHEN TX_FRAUD_SCENARIO = 3 THEN TX_AMOUNT * 5 ELSE TX_AMOUNT END AS TX_AMOUNT,
+       TX_TIME_SECONDS, TX_TIME_DAYS, TX_FRAUD_SCENARIO,
+       CAST(CASE WHEN TX_FRAUD_SCENARIO > 0 THEN 1 ELSE 0 END AS INTEGER) AS TX_FRAUD
+FROM flagged
+"""
+
 FRAUD_SCENARIO_COUNTS_SQL = LABELLED_PAYMENTS_SQL + """
 SELECT CAST(s.scenario AS INTEGER) AS TX_FRAUD_SCENARIO,
        CAST(count(l.TX_FRAUD_SCENARIO) AS BIGINT) AS n_payments,

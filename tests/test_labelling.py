@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, sf_dir
-from helpers import assert_same_rows
+from helpers import assert_same_rows, rows_of_spark
 from fraudlab import schemas
 from fraudlab.operators import labels as L
 from fraudlab.operators import windows as W
@@ -12,6 +12,7 @@ from fraudlab.plans import labelling as P
 
 CASES = [
     (P.label_transactions, P.LABEL_TRANSACTIONS_SQL),
+    (P.label_transactions_with_copies, P.LABEL_TRANSACTIONS_WITH_COPIES_SQL),
     (P.fraud_scenario_counts, P.FRAUD_SCENARIO_COUNTS_SQL),
     (P.daily_scenario_counts, P.DAILY_SCENARIO_COUNTS_SQL),
     (P.terminal_fraud_summary, P.TERMINAL_FRAUD_SUMMARY_SQL),
@@ -153,3 +154,28 @@ def test_quantiles_within_rank_error(spark):
         for q, v in ((0.5, got[s].p50), (0.9, got[s].p90), (0.99, got[s].p99)):
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_labels_do_not_depend_on_session_settings(spark):
+    d = sf_dir("odd")
+    want = rows_of_spark(P.label_transactions(spark, d))
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    old_ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = rows_of_spark(P.label_transactions(spark, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
+    assert got == want
+
+
+def test_labels_do_not_depend_on_partitioning(spark):
+    d = sf_dir("odd")
+    from fraudlab.sources import tables as T
+
+    tx = T.payments(spark, d)
+    a = L.label_transactions(tx, T.terminal_schedule(spark, d), T.customer_schedule(spark, d))
+    b = L.label_transactions(tx.repartition(13), T.terminal_schedule(spark, d), T.customer_schedule(spark, d))
+    assert rows_of_spark(a) == rows_of_spark(b)
