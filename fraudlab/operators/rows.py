@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1_000_000
 
 
-def default_partitions(spark) -> int:
-    """Partitions for a range-partitioned numbering: the cluster's shuffle setting or its cores, whichever is larger."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -42,11 +36,13 @@ def weighted_row_number(df: DataFrame, order_by, weight: str, name: str = "id",
     Adds ``name`` (the first number of the row, starting at 1). Ties in the
     ordering are numbered in an arbitrary but fixed order. The input is range
     partitioned and checkpointed, so numbers are stable across retries.
+    Without ``num_partitions`` adaptive execution sizes the ranges from the
+    measured data, merging only neighbouring ranges so the order holds.
     """
-    n = num_partitions or default_partitions(df.sparkSession)
     ordered = _order_cols(order_by)
+    ranged = df.repartitionByRange(num_partitions, *ordered) if num_partitions else df.repartitionByRange(*ordered)
     parted = (
-        df.repartitionByRange(n, *ordered)
+        ranged
         .sortWithinPartitions(*ordered)
         .withColumn("__wrn_pid", F.spark_partition_id())
         .withColumn("__wrn_pos", F.monotonically_increasing_id())

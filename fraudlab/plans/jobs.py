@@ -22,17 +22,17 @@ def write_labelled_payments(spark: SparkSession, data_dir: str, out_path: str, m
     csvtext.csv_sink_header(labelling.label_transactions(spark, data_dir), out_path, mode)
 
 
-def write_payment_quarantine(spark: SparkSession, data_dir: str, out_path: str, mode: str = "overwrite") -> None:
+def write_payment_quarantine(spark: SparkSession, data_dir: str, out_path: str, mode: str = "errorifexists") -> None:
     """Payment rows breaking the table's rules, with their reasons, as a Parquet quarantine table."""
     quality.validate_payments(spark, data_dir).write.mode(mode).parquet(out_path)
 
 
-def write_deduped_payments(spark: SparkSession, data_dir: str, out_path: str, mode: str = "overwrite") -> None:
+def write_deduped_payments(spark: SparkSession, data_dir: str, out_path: str, mode: str = "errorifexists") -> None:
     """The payment history without exact repeats, as a Parquet table."""
     quality.dedupe_payments(spark, data_dir).write.mode(mode).parquet(out_path)
 
 
-def write_landed_quarantine(spark: SparkSession, data_dir: str, out_path: str, mode: str = "overwrite") -> None:
+def write_landed_quarantine(spark: SparkSession, data_dir: str, out_path: str, mode: str = "errorifexists") -> None:
     """Invalid landed lines with their reasons, as a Parquet quarantine table."""
     landing.quarantine_landed_lines(spark, data_dir).write.mode(mode).parquet(out_path)
 

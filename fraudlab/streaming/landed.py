@@ -38,7 +38,7 @@ def start_landed_stream(
     written.
     """
     spark = lines.sparkSession
-    spark.createDataFrame([], DELIVERIES_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/deliveries/epoch=-1")
+    spark.createDataFrame([], DELIVERIES_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/deliveries/epoch=-1")
     label = terminal_schedule is not None and customer_schedule is not None
 
     def process(batch: DataFrame, epoch: int) -> None:

@@ -51,7 +51,7 @@ def init_label_table(payments: DataFrame, table: str) -> None:
     spark = payments.sparkSession
     empty = spark.createDataFrame([], SCHEDULE_EVENTS_SCHEMA)
     t, c = _schedules(empty)
-    spark.createDataFrame([], SCHEDULE_EVENTS_SCHEMA).write.mode("overwrite").parquet(f"{table}/_schedules/epoch=-1")
+    spark.createDataFrame([], SCHEDULE_EVENTS_SCHEMA).write.mode("ignore").parquet(f"{table}/_schedules/epoch=-1")
     _write_days(L.label_transactions(payments, t, c), table)
 
 

@@ -42,3 +42,11 @@ def test_history_restart_neither_loses_nor_repeats(spark, scratch):
     jobs.append_generated_payments(customers, 30, 42, path, 21, 30)
     full = S.generate_transactions(customers, 30, 42)
     assert rows_of_spark(jobs.read_payment_history(spark, path)) == rows_of_spark(full)
+
+
+def test_cli_lists_jobs(capsys):
+    from fraudlab.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "label_transactions" in names and "generate_transactions" in names
