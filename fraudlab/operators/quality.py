@@ -21,14 +21,28 @@ def reasons_array(checks: dict[str, Column]) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.array(*named), lambda x: x.isNotNull())))
 
 
+# Distinct profile IDs that may be broadcast for membership tests (8 bytes each).
+BROADCAST_ID_LIMIT = 5_000_000
+
+
 def _known(ids: DataFrame, id_col: str, flag: str) -> DataFrame:
     return ids.select(F.col(id_col).alias(f"_{flag}_id")).distinct().withColumn(flag, F.lit(True))
 
 
+def _sized(ids: DataFrame) -> DataFrame:
+    """Broadcast a distinct-ID table when its counted size allows; otherwise leave the join to a shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids
+
+
 def with_membership(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Add ``_has_customer`` / ``_has_terminal``: whether each payment's IDs exist in the profiles."""
-    kc = _known(customers, "CUSTOMER_ID", "_has_customer")
-    kt = _known(terminals, "TERMINAL_ID", "_has_terminal")
+    """Add ``_has_customer`` / ``_has_terminal``: whether each payment's IDs exist in the profiles.
+
+    Profile ID sets are broadcast when their counted size is small, so the
+    payments are not shuffled; above the limit the joins shuffle, and a heavy
+    customer or terminal is split by adaptive execution's skew handling.
+    """
+    kc = _sized(_known(customers, "CUSTOMER_ID", "_has_customer"))
+    kt = _sized(_known(terminals, "TERMINAL_ID", "_has_terminal"))
     out = tx.join(kc, tx["CUSTOMER_ID"] == kc["__has_customer_id"], "left").drop("__has_customer_id")
     out = out.join(kt, out["TERMINAL_ID"] == kt["__has_terminal_id"], "left").drop("__has_terminal_id")
     return out.withColumn("_has_customer", F.coalesce("_has_customer", F.lit(False))).withColumn(

@@ -7,11 +7,10 @@ cell or one of its eight neighbours, so each customer is exploded to those
 nine cells and equi-joined to the terminals of each cell, then the exact
 strict distance test is applied.
 
-Terminals cluster in town centres, so one cell may hold a large share of all
-terminals. Each cell's terminals are counted (a cheap map-side aggregate)
-and split over ``ceil(count / per_task)`` salt buckets; the customers looking
-into that cell are replicated once per bucket. A crowded cell is thus spread
-over many tasks while ordinary cells stay a single bucket.
+Terminals and customers cluster in town centres, so one cell may hold a
+large share of either side. Both sides are counted per cell (cheap
+map-side aggregates) and a crowded cell is split into a grid of salt
+buckets, so its work spreads over many tasks while ordinary cells stay one.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 
 from fraudlab import schemas
 
-# Terminals handled by one join task for a single grid cell.
-TERMINALS_PER_TASK = 50_000
-# Largest number of salt buckets one cell is split into.
-MAX_SALT = 1024
+# Points of one side handled by one join task for a single grid cell.
+POINTS_PER_TASK = 50_000
+# Largest number of salt buckets one side of a cell is split into.
+MAX_SALT = 256
 
 
 def _cell(v, radius: float):
@@ -39,12 +38,19 @@ def radius_join(
     radius: float = schemas.RADIUS,
     left_id: str = "CUSTOMER_ID",
     right_id: str = "TERMINAL_ID",
-    per_task: int = TERMINALS_PER_TASK,
+    per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id, d2)`` with squared distance strictly below ``radius**2``.
 
     Rows with a null coordinate never pair. The distance is evaluated exactly
     as ``(xl - xr)*(xl - xr) + (yl - yr)*(yl - yr)`` in double precision.
+
+    Every grid cell is split into ``a x b`` tasks: the left points looking
+    into the cell are hashed into ``a = ceil(left count / per_task)``
+    buckets and the right points of the cell into
+    ``b = ceil(right count / per_task)`` buckets; each side is replicated
+    over the other side's buckets. A cell crowded on either side is thus
+    spread over many tasks, and an ordinary cell stays a single task.
     """
     lx, ly = left_xy
     rx, ry = right_xy
@@ -55,15 +61,6 @@ def radius_join(
         _cell(rx, radius).alias("_cx"),
         _cell(ry, radius).alias("_cy"),
     )
-    cell_sizes = pts_r.groupBy("_cx", "_cy").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_cx",
-        "_cy",
-        F.least(F.ceil(F.col("_n") / F.lit(per_task)), F.lit(MAX_SALT)).cast("int").alias("_salts"),
-    )
-    r_salted = pts_r.join(cell_sizes, ["_cx", "_cy"]).withColumn(
-        "_salt", F.pmod(F.xxhash64("_rid"), F.col("_salts")).cast("int")
-    ).drop("_salts")
-
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     pts_l = left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull()).select(
         F.col(left_id).alias("_lid"),
@@ -79,16 +76,34 @@ def radius_join(
             "_lid", "_lx", "_ly", (F.col("_hx") + F.col("_dx")).alias("_cx"), (F.col("_hy") + F.col("_dy")).alias("_cy")
         )
     )
-    l_salted = l_cells.join(cell_sizes, ["_cx", "_cy"]).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_salts") - F.lit(1))).alias("_salt")
-    ).drop("_salts")
+
+    def buckets(n):
+        return F.least(F.ceil(n / F.lit(per_task)), F.lit(MAX_SALT)).cast("int")
+
+    r_sizes = pts_r.groupBy("_cx", "_cy").agg(buckets(F.count(F.lit(1))).alias("_rb"))
+    l_sizes = l_cells.groupBy("_cx", "_cy").agg(buckets(F.count(F.lit(1))).alias("_lb"))
+    grid = r_sizes.join(l_sizes, ["_cx", "_cy"])
+
+    def fan_out(n):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - F.lit(1)))
+
+    r_salted = pts_r.join(grid, ["_cx", "_cy"]).select(
+        "_rid", "_rx", "_ry", "_cx", "_cy",
+        F.pmod(F.xxhash64("_rid"), F.col("_rb")).cast("int").alias("_rs"),
+        fan_out("_lb").alias("_ls"),
+    )
+    l_salted = l_cells.join(grid, ["_cx", "_cy"]).select(
+        "_lid", "_lx", "_ly", "_cx", "_cy",
+        F.pmod(F.xxhash64("_lid"), F.col("_lb")).cast("int").alias("_ls"),
+        fan_out("_rb").alias("_rs"),
+    )
 
     d2 = (F.col("_lx") - F.col("_rx")) * (F.col("_lx") - F.col("_rx")) + (F.col("_ly") - F.col("_ry")) * (
         F.col("_ly") - F.col("_ry")
     )
     r2 = float(radius) * float(radius)
     return (
-        l_salted.join(r_salted, ["_cx", "_cy", "_salt"])
+        l_salted.join(r_salted, ["_cx", "_cy", "_ls", "_rs"])
         .select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), d2.alias("d2"))
         .where(F.col("d2") < F.lit(r2))
     )

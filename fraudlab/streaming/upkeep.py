@@ -79,10 +79,17 @@ def start_label_upkeep(
             F.col("epoch") <= epoch
         ).drop("epoch")
         new = spark.read.parquet(f"{table}/_schedules/epoch={epoch}")
-        days = covered_days(new)
-        affected = payments.join(F.broadcast(days), payments["TX_TIME_DAYS"] == days["day"], "left_semi")
+        days = covered_days(new).persist()
+        span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        if not span["n"]:
+            days.unpersist()
+            return
+        in_span = payments.where(F.col("TX_TIME_DAYS").between(span["lo"], span["hi"]))
+        day_set = F.broadcast(days) if span["n"] <= W.BROADCAST_ROW_LIMIT else days
+        affected = in_span.join(day_set, in_span["TX_TIME_DAYS"] == days["day"], "left_semi")
         t, c = _schedules(seen)
         _write_days(L.label_transactions(affected, t, c), table)
+        days.unpersist()
 
     writer = schedule_events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -36,7 +36,7 @@ def _fixture(spark):
     return customers, terminals
 
 
-@pytest.mark.parametrize("per_task", [50_000, 1])
+@pytest.mark.parametrize("per_task", [50_000, 2, 1])
 def test_radius_edges(spark, per_task):
     customers, terminals = _fixture(spark)
     pairs = S.radius_join(customers, terminals, per_task=per_task)
@@ -54,3 +54,21 @@ def test_plan_has_no_nested_loop(spark):
     d = sf_dir("sf0.01")
     plan = P.terminal_customer_pairs(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_crowded_cells_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up points: most of both sides crowd into one cell.
+    terms = [(i, 50 + rnd.random() * 4, 50 + rnd.random() * 4) for i in range(300)]
+    terms += [(1000 + i, rnd.random() * 100, rnd.random() * 100) for i in range(100)]
+    custs = [(i, 50 + rnd.random() * 4, 50 + rnd.random() * 4, 10.0, 5.0, 1.0) for i in range(200)]
+    custs += [(1000 + i, rnd.random() * 100, rnd.random() * 100, 10.0, 5.0, 1.0) for i in range(100)]
+    t = spark.createDataFrame(terms, schemas.TERMINALS)
+    c = spark.createDataFrame(custs, schemas.CUSTOMERS)
+    want = sorted(
+        (ci, ti) for ci, cx, cy, *_ in custs for ti, tx, ty in terms if (cx - tx) * (cx - tx) + (cy - ty) * (cy - ty) < 25
+    )
+    got = sorted((r.CUSTOMER_ID, r.TERMINAL_ID) for r in S.radius_join(c, t, per_task=7).collect())
+    assert got == want
