@@ -88,3 +88,10 @@ def test_label_upkeep(spark, scratch):
     q = SU.start_label_upkeep(payments, stream_folder(spark, src, schema, 1).drop("part"), table, f"{scratch}/ck")
     q.awaitTermination()
     _same(SU.read_label_table(spark, table), PL.label_transactions(spark, d))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    src = sf_dir("sf0.001")
+    for name in ("payments", "compromised_terminals", "compromised_customers"):
+        T.read_table(spark, src, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    _same(PS.stream_label_payments(spark, scratch), PL.label_transactions(spark, src))
