@@ -71,15 +71,25 @@ def customer_profiles_range(spark: SparkSession, seed: int, n: int = 5000, exten
     return customer_profiles(spark.range(n).withColumnRenamed("id", "CUSTOMER_ID"), seed, extent)
 
 
-def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols) -> DataFrame:
-    """Customer rows cut into blocks of days, spread over partitions sized by expected payments."""
+def _block_days(n_days: int):
+    rate = F.greatest(D.usable_rate("mean_nb_tx_per_day"), F.lit(1e-9))
+    return F.least(F.greatest(F.floor(F.lit(float(PAYMENTS_PER_BLOCK)) / rate), F.lit(1)), F.lit(n_days)).cast("int")
+
+
+def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols, rates: DataFrame | None = None) -> DataFrame:
+    """Customer rows cut into blocks of days, spread over partitions sized by expected payments.
+
+    ``rates`` (one ``mean_nb_tx_per_day`` per customer, a superset of the
+    customers is fine) sizes the partitions; it defaults to ``customers``.
+    Passing the bare rate column keeps the sizing query from computing
+    anything else the customer rows carry.
+    """
     spark = customers.sparkSession
     n_days = last_day - first_day + 1
-    rate = F.greatest(F.col("mean_nb_tx_per_day"), F.lit(1e-9))
-    block = F.least(F.greatest(F.floor(F.lit(float(PAYMENTS_PER_BLOCK)) / rate), F.lit(1)), F.lit(n_days)).cast("int")
-    with_len = customers.withColumn("_block_days", block)
-    stats = with_len.agg(
-        F.sum(F.col("mean_nb_tx_per_day")).alias("rate_sum"),
+    with_len = customers.withColumn("_block_days", _block_days(n_days))
+    sizing = (rates if rates is not None else customers).select("mean_nb_tx_per_day")
+    stats = sizing.withColumn("_block_days", _block_days(n_days)).agg(
+        F.sum(D.usable_rate("mean_nb_tx_per_day")).alias("rate_sum"),
         F.sum(F.ceil(F.lit(n_days) / F.col("_block_days"))).alias("units"),
     ).first()
     expected = float(stats["rate_sum"] or 0.0) * n_days
@@ -156,6 +166,9 @@ def generate_transactions(
     last_day = n_days if last_day is None else last_day
     if not 1 <= first_day <= last_day <= n_days:
         raise ValueError("need 1 <= first_day <= last_day <= n_days")
+    rates = customers.select("CUSTOMER_ID", "mean_nb_tx_per_day").dropDuplicates(["CUSTOMER_ID"]).where(
+        F.col("mean_nb_tx_per_day") > 0
+    )
     custs = (
         customers.dropDuplicates(["CUSTOMER_ID"])
         .where(
@@ -166,7 +179,7 @@ def generate_transactions(
         .select("CUSTOMER_ID", "mean_nb_tx_per_day", "mean_amount", "std_amount", "available_terminals")
         .withColumn("_cdf", D.poisson_cdf("mean_nb_tx_per_day"))
     )
-    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf"])
+    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf"], rates)
     counted = days.withColumn("_n", _count_draw(seed)).where(F.col("_n") > 0).drop("_cdf")
     tx = R.repeat_rows(counted, "_n", "_seq")
     keys = ["CUSTOMER_ID", "TX_TIME_DAYS", "_seq"]
