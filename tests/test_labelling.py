@@ -179,3 +179,12 @@ def test_labels_do_not_depend_on_partitioning(spark):
     a = L.label_transactions(tx, T.terminal_schedule(spark, d), T.customer_schedule(spark, d))
     b = L.label_transactions(tx.repartition(13), T.terminal_schedule(spark, d), T.customer_schedule(spark, d))
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_compromise_impact_shuffle_path_matches(spark):
+    from fraudlab.operators import reports as R
+    from fraudlab.sources import tables as T
+
+    d = sf_dir("odd")
+    args = (T.payments(spark, d), T.terminal_schedule(spark, d), T.customer_schedule(spark, d), 28, 14)
+    assert rows_of_spark(R.compromise_impact(*args)) == rows_of_spark(R.compromise_impact(*args, broadcast_row_limit=0))
