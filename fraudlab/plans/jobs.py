@@ -8,6 +8,9 @@ of any range of days replaces exactly those days.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +83,45 @@ def append_generated_payments(
 def read_payment_history(spark: SparkSession, path: str) -> DataFrame:
     """The typed payment table of a day-partitioned dataset."""
     return generation.read_day_ranges(spark, path)
+
+
+def _current_version(spark: SparkSession, root: str) -> str | None:
+    try:
+        return spark.read.text(f"{root}/_CURRENT").first()["value"]
+    except AnalysisException:
+        return None
+
+
+def publish_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root`` and only then point ``root/_CURRENT`` at it."""
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/_CURRENT"
+    )
+    return version
+
+
+def read_payments_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a versioned payment table."""
+    version = _current_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], schemas.PAYMENTS)
+    return spark.read.schema(schemas.PAYMENTS).parquet(version)
+
+
+def merge_payments(spark: SparkSession, root: str, incoming: DataFrame) -> str:
+    """Merge ``incoming`` payments into the versioned table at ``root`` so every payment is held once.
+
+    The new version is the distinct union (nulls equal) of the current
+    version and the incoming rows; readers switch to it only once it is fully
+    written. Rerunning, or restarting after a stop, merges into whatever
+    version is current and so never adds a row twice.
+    """
+    merged = read_payments_table(spark, root).unionByName(incoming.select(*schemas.PAYMENT_COLUMNS)).distinct()
+    return publish_version(merged, root)
+
+
+def merge_landed_into(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Merge the valid landed payments of ``data_dir`` into the versioned payment table at ``root``."""
+    return merge_payments(spark, root, landing.ingest_landed_payments(spark, data_dir))

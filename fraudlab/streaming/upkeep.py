@@ -7,9 +7,10 @@ day)`` rows. For each micro-batch the new rows are recorded, the days their
 windows cover are computed (a small table, broadcast), and only the payments
 of those days are relabelled against every schedule row seen so far, from
 the original payments, so the inflation factor is applied once to the
-original amount however often a row is relabelled. Only the covered day
-partitions are replaced (dynamic partition overwrite); every other day is
-left untouched. Replaying a micro-batch after a restart recomputes and
+original amount however often a row is relabelled. Of the covered days,
+only those whose labelled rows actually change (compared by an order-free
+per-day fingerprint) are rewritten, by dynamic partition overwrite; every
+other day is left untouched. Replaying a micro-batch after a restart recomputes and
 replaces the same partitions.
 """
 
@@ -63,6 +64,23 @@ def covered_days(events: DataFrame) -> DataFrame:
     return tw.unionByName(cw).distinct()
 
 
+def day_fingerprints(labelled: DataFrame) -> DataFrame:
+    """Per day: row count and the sum of a 64-bit hash of every row, an order-free fingerprint of its rows."""
+    h = F.xxhash64(*[F.col(c) for c in schemas.LABELLED_COLUMNS])
+    return labelled.groupBy("TX_TIME_DAYS").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h")
+    )
+
+
+def changed_days(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Days whose labelled rows differ between ``new`` and ``old`` (compared by fingerprint)."""
+    a = day_fingerprints(new)
+    b = day_fingerprints(old).withColumnRenamed("_n", "_n_old").withColumnRenamed("_h", "_h_old")
+    j = a.join(b, "TX_TIME_DAYS", "full")
+    same = F.col("_n").eqNullSafe(F.col("_n_old")) & F.col("_h").eqNullSafe(F.col("_h_old"))
+    return j.where(~same).select("TX_TIME_DAYS")
+
+
 def start_label_upkeep(
     payments: DataFrame,
     schedule_events: DataFrame,
@@ -88,7 +106,13 @@ def start_label_upkeep(
         day_set = F.broadcast(days) if span["n"] <= W.BROADCAST_ROW_LIMIT else days
         affected = in_span.join(day_set, in_span["TX_TIME_DAYS"] == days["day"], "left_semi")
         t, c = _schedules(seen)
-        _write_days(L.label_transactions(affected, t, c), table)
+        relabelled = L.label_transactions(affected, t, c).persist()
+        current = read_label_table(spark, table).where(F.col("TX_TIME_DAYS").between(span["lo"], span["hi"]))
+        changed = changed_days(relabelled, current).persist()
+        changed.count()
+        _write_days(relabelled.join(F.broadcast(changed), "TX_TIME_DAYS", "left_semi"), table)
+        changed.unpersist()
+        relabelled.unpersist()
         days.unpersist()
 
     writer = schedule_events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

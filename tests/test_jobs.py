@@ -50,3 +50,15 @@ def test_cli_lists_jobs(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "label_transactions" in names and "generate_transactions" in names
+
+
+def test_merge_payments_holds_each_payment_once(spark, scratch):
+    from fraudlab.plans import landing, quality
+
+    d = sf_dir("odd")
+    root = f"{scratch}/payments"
+    jobs.merge_payments(spark, root, T.payments(spark, d))
+    jobs.merge_landed_into(spark, d, root)
+    jobs.merge_landed_into(spark, d, root)
+    got = jobs.read_payments_table(spark, root)
+    assert rows_of_spark(got) == rows_of_spark(landing.merge_landed_payments(spark, d))
