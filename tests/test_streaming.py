@@ -95,3 +95,19 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     for name in ("payments", "compromised_terminals", "compromised_customers"):
         T.read_table(spark, src, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     _same(PS.stream_label_payments(spark, scratch), PL.label_transactions(spark, src))
+
+
+def test_stream_counts_resume_from_checkpoint(spark, scratch):
+    d = sf_dir("odd")
+    tx = T.payments(spark, d).withColumn("_k", F.xxhash64(*[F.col(c) for c in schemas.PAYMENT_COLUMNS]))
+    first, second = f"{scratch}/in/a", f"{scratch}/in/b"
+    tx.where(F.col("_k") % 2 == 0).drop("_k").write.parquet(first)
+    src = f"{scratch}/in"
+    out, ck = f"{scratch}/counts", f"{scratch}/ck"
+    tsched, csched = T.terminal_schedule(spark, d), T.customer_schedule(spark, d)
+    stream = spark.readStream.schema(schemas.PAYMENTS).option("recursiveFileLookup", "true").parquet(src)
+    SL.start_daily_scenario_counts(stream, tsched, csched, out, ck).awaitTermination()
+    tx.where(F.col("_k") % 2 != 0).drop("_k").write.parquet(second)
+    stream = spark.readStream.schema(schemas.PAYMENTS).option("recursiveFileLookup", "true").parquet(src)
+    SL.start_daily_scenario_counts(stream, tsched, csched, out, ck).awaitTermination()
+    _same(SL.read_latest_counts(spark, out), PL.daily_scenario_counts(spark, d))
