@@ -53,7 +53,7 @@ def test_cli_lists_jobs(capsys):
 
 
 def test_merge_payments_holds_each_payment_once(spark, scratch):
-    from fraudlab.plans import landing, quality
+    from fraudlab.plans import landing
 
     d = sf_dir("odd")
     root = f"{scratch}/payments"

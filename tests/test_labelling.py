@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import duck, sf_dir
 from helpers import assert_same_rows, rows_of_spark
