@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from fraudlab import schemas
 from fraudlab.functions.rules import fraud_flag, fraud_scenario, high_amount_rule, inflate_amount
-from fraudlab.operators.windows import BROADCAST_ROW_LIMIT, mark_customer_windows, mark_terminal_windows
+from fraudlab.operators.windows import (
+    BROADCAST_ROW_LIMIT,
+    mark_customer_windows,
+    mark_terminal_windows,
+    window_row_bounds,
+)
 
 
 def fill_flags(df: DataFrame, cols) -> DataFrame:
@@ -55,7 +60,8 @@ def label_transactions(
     row; with ``dedupe=False`` a row matching ``a`` terminal window entries and
     ``b`` customer entries appears ``max(a,1) * max(b,1)`` times.
     """
-    marked = mark_terminal_windows(tx, terminal_schedule, terminal_days, dedupe, broadcast_row_limit)
-    marked = mark_customer_windows(marked, customer_schedule, customer_days, dedupe, broadcast_row_limit)
+    t_bound, c_bound = window_row_bounds(terminal_schedule, customer_schedule, terminal_days, customer_days)
+    marked = mark_terminal_windows(tx, terminal_schedule, terminal_days, dedupe, broadcast_row_limit, t_bound)
+    marked = mark_customer_windows(marked, customer_schedule, customer_days, dedupe, broadcast_row_limit, c_bound)
     marked = fill_flags(marked, ["compr_term", "compr_cust"])
     return classify(marked, threshold, factor)

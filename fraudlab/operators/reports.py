@@ -170,13 +170,14 @@ def compromise_impact(
     shuffle carries one row per entity-day instead of one per payment.
     """
     parts = []
-    for kind, sched, first, second, length, entity in (
-        ("terminal", terminal_schedule, "ter_1", "ter_2", terminal_days, "TERMINAL_ID"),
-        ("customer", customer_schedule, "cust_1", "cust_2", customer_days, "CUSTOMER_ID"),
+    bounds = W.window_row_bounds(terminal_schedule, customer_schedule, terminal_days, customer_days)
+    for kind, sched, first, second, length, entity, bound in (
+        ("terminal", terminal_schedule, "ter_1", "ter_2", terminal_days, "TERMINAL_ID", bounds[0]),
+        ("customer", customer_schedule, "cust_1", "cust_2", customer_days, "CUSTOMER_ID", bounds[1]),
     ):
         starts = W.compromises(sched, first, second).distinct()
         spans = W.expand_days(starts.withColumn("_d", F.col("start_day")), "_d", length, "day")
-        small = W.window_row_bound(sched, length) <= broadcast_row_limit
+        small = bound <= broadcast_row_limit
         if small:
             hits = tx.select(F.col(entity).alias("entity_id"), F.col("TX_TIME_DAYS").alias("day"), "TX_AMOUNT").join(
                 F.broadcast(spans), ["entity_id", "day"]

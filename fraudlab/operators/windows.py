@@ -66,6 +66,13 @@ def window_row_bound(schedule: DataFrame, length: int) -> int:
     return schedule.count() * 2 * length
 
 
+def window_row_bounds(terminal_schedule: DataFrame, customer_schedule: DataFrame, terminal_days: int, customer_days: int) -> tuple[int, int]:
+    """:func:`window_row_bound` of both schedules, counted in a single job."""
+    tagged = terminal_schedule.select(F.lit(0).alias("_k")).unionByName(customer_schedule.select(F.lit(1).alias("_k")))
+    counts = tagged.agg(F.count_if(F.col("_k") == 0).alias("t"), F.count_if(F.col("_k") == 1).alias("c")).first()
+    return counts["t"] * 2 * terminal_days, counts["c"] * 2 * customer_days
+
+
 def flag_by_windows(
     tx: DataFrame,
     windows: DataFrame,
@@ -104,11 +111,15 @@ def mark_terminal_windows(
     days: int = 28,
     dedupe: bool = True,
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Add ``compr_term``: 1 when the payment's terminal is compromised on its day."""
+    """Add ``compr_term``: 1 when the payment's terminal is compromised on its day.
+
+    ``row_bound`` is the window-size bound when the caller already counted it.
+    """
     windows = window_days(schedule, "ter_1", "ter_2", days, dedupe)
-    small = window_row_bound(schedule, days) <= broadcast_row_limit
-    return flag_by_windows(tx, windows, "TERMINAL_ID", "compr_term", broadcast=small)
+    bound = window_row_bound(schedule, days) if row_bound is None else row_bound
+    return flag_by_windows(tx, windows, "TERMINAL_ID", "compr_term", broadcast=bound <= broadcast_row_limit)
 
 
 def mark_customer_windows(
@@ -117,8 +128,12 @@ def mark_customer_windows(
     days: int = 14,
     dedupe: bool = True,
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Add ``compr_cust``: 1 when the payment's customer is compromised on its day."""
+    """Add ``compr_cust``: 1 when the payment's customer is compromised on its day.
+
+    ``row_bound`` is the window-size bound when the caller already counted it.
+    """
     windows = window_days(schedule, "cust_1", "cust_2", days, dedupe)
-    small = window_row_bound(schedule, days) <= broadcast_row_limit
-    return flag_by_windows(tx, windows, "CUSTOMER_ID", "compr_cust", broadcast=small)
+    bound = window_row_bound(schedule, days) if row_bound is None else row_bound
+    return flag_by_windows(tx, windows, "CUSTOMER_ID", "compr_cust", broadcast=bound <= broadcast_row_limit)
