@@ -29,9 +29,18 @@ def _known(ids: DataFrame, id_col: str, flag: str) -> DataFrame:
     return ids.select(F.col(id_col).alias(f"_{flag}_id")).distinct().withColumn(flag, F.lit(True))
 
 
-def _sized(ids: DataFrame) -> DataFrame:
+def _id_counts(customers: DataFrame, terminals: DataFrame) -> tuple[int, int]:
+    """Distinct customer and terminal IDs, counted in a single job."""
+    tagged = customers.select(F.lit(0).alias("_k"), F.col("CUSTOMER_ID").alias("_id")).unionByName(
+        terminals.select(F.lit(1).alias("_k"), F.col("TERMINAL_ID").alias("_id"))
+    ).distinct()
+    r = tagged.agg(F.count_if(F.col("_k") == 0).alias("c"), F.count_if(F.col("_k") == 1).alias("t")).first()
+    return r["c"], r["t"]
+
+
+def _sized(ids: DataFrame, n: int) -> DataFrame:
     """Broadcast a distinct-ID table when its counted size allows; otherwise leave the join to a shuffle."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids
+    return F.broadcast(ids) if n <= BROADCAST_ID_LIMIT else ids
 
 
 def with_membership(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -41,8 +50,9 @@ def with_membership(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -
     payments are not shuffled; above the limit the joins shuffle, and a heavy
     customer or terminal is split by adaptive execution's skew handling.
     """
-    kc = _sized(_known(customers, "CUSTOMER_ID", "_has_customer"))
-    kt = _sized(_known(terminals, "TERMINAL_ID", "_has_terminal"))
+    n_customers, n_terminals = _id_counts(customers, terminals)
+    kc = _sized(_known(customers, "CUSTOMER_ID", "_has_customer"), n_customers)
+    kt = _sized(_known(terminals, "TERMINAL_ID", "_has_terminal"), n_terminals)
     out = tx.join(kc, tx["CUSTOMER_ID"] == kc["__has_customer_id"], "left").drop("__has_customer_id")
     out = out.join(kt, out["TERMINAL_ID"] == kt["__has_terminal_id"], "left").drop("__has_terminal_id")
     return out.withColumn("_has_customer", F.coalesce("_has_customer", F.lit(False))).withColumn(
