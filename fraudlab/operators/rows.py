@@ -84,13 +84,18 @@ def number_copies(df: DataFrame, order_by, name: str) -> DataFrame:
 
     Identical rows are first collapsed to one row with a count (a map-side
     combined aggregate, so even a copy group holding a large share of all rows
-    never meets in one task), the distinct rows are numbered by weight, and
-    each is expanded back in chunks of at most ``CHUNK_ROWS`` rows.
+    never meets in one task) and the distinct rows are numbered by weight.
+    Ordinary groups are expanded back where they lie; only groups of more
+    than ``CHUNK_ROWS`` copies are cut into chunks and spread by a shuffle
+    before expansion.
     """
     cols = df.columns
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = weighted_row_number(groups, order_by, "_copies", "_first")
-    chunks = numbered.select(
+    small = numbered.where(F.col("_copies") <= F.lit(CHUNK_ROWS)).select(
+        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - F.lit(1))).alias(name), *cols
+    )
+    chunks = numbered.where(F.col("_copies") > F.lit(CHUNK_ROWS)).select(
         *cols,
         "_first",
         "_copies",
@@ -99,7 +104,8 @@ def number_copies(df: DataFrame, order_by, name: str) -> DataFrame:
     spread = chunks.repartition("_first", "_chunk")
     lo = F.col("_first") + F.col("_chunk") * F.lit(CHUNK_ROWS)
     hi = F.least(lo + F.lit(CHUNK_ROWS - 1), F.col("_first") + F.col("_copies") - F.lit(1))
-    return spread.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
+    large = spread.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
+    return small.unionByName(large)
 
 
 def zip_join(left: DataFrame, right: DataFrame, left_order, right_order, name: str = "id") -> DataFrame:
