@@ -12,12 +12,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fraudlab.plans import generation, labelling, landing, profiles, quality, streams
+from fraudlab.plans import building_blocks, generation, labelling, landing, profiles, quality, streams
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (labelling, profiles, quality, landing, generation, streams):
+    for module in (labelling, profiles, quality, landing, generation, streams, building_blocks):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:

@@ -5,10 +5,10 @@ import inspect
 import pytest
 
 from conftest import sf_dir
-from fraudlab.plans import generation, labelling, landing, profiles, quality
+from fraudlab.plans import building_blocks, generation, labelling, landing, profiles, quality
 
-MODULES = [labelling, landing, profiles, quality, generation]
-SKIP = {"build_fraud_dataset"}
+MODULES = [labelling, landing, profiles, quality, generation, building_blocks]
+SKIP = {"build_fraud_dataset", "written_neighbour_table", "written_payment_history", "written_labelled_csv"}
 
 
 def _jobs():
