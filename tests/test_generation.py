@@ -186,3 +186,17 @@ def test_unusable_rates_give_no_events(spark):
     df = spark.createDataFrame([(1, -1.0), (2, float("nan")), (3, 0.0)], "id long, rate double")
     rows = D.poisson_column(df, ["id"], "rate", 3, "k").collect()
     assert [r.k for r in rows] == [0, 0, 0]
+
+
+def test_tables_use_separate_streams_under_one_seed(spark):
+    ids = spark.range(200)
+    t = {r.TERMINAL_ID: (r.x_terminal_id, r.y_terminal_id) for r in S.terminal_profiles(ids.withColumnRenamed("id", "TERMINAL_ID"), 42).collect()}
+    c = {r.CUSTOMER_ID: (r.x_customer_id, r.y_customer_id) for r in S.customer_profiles(ids.withColumnRenamed("id", "CUSTOMER_ID"), 42).collect()}
+    assert all(t[k] != c[k] for k in t)
+
+
+def test_build_is_reproducible(spark, scratch):
+    d = sf_dir("sf0.001")
+    a = G.build_fraud_dataset(spark, d, n_days=20, out_dir=f"{scratch}/a")
+    b = G.build_fraud_dataset(spark, d, n_days=20, out_dir=f"{scratch}/b")
+    _same(a, b)
