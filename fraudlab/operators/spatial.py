@@ -80,9 +80,15 @@ def radius_join(
     def buckets(n):
         return F.least(F.ceil(n / F.lit(per_task)), F.lit(MAX_SALT)).cast("int")
 
-    r_sizes = pts_r.groupBy("_cx", "_cy").agg(buckets(F.count(F.lit(1))).alias("_rb"))
-    l_sizes = l_cells.groupBy("_cx", "_cy").agg(buckets(F.count(F.lit(1))).alias("_lb"))
-    grid = r_sizes.join(l_sizes, ["_cx", "_cy"])
+    sides = pts_r.select("_cx", "_cy", F.lit(True).alias("_right")).unionByName(
+        l_cells.select("_cx", "_cy", F.lit(False).alias("_right"))
+    )
+    grid = (
+        sides.groupBy("_cx", "_cy")
+        .agg(F.count_if("_right").alias("_nr"), F.count_if(~F.col("_right")).alias("_nl"))
+        .where((F.col("_nr") > 0) & (F.col("_nl") > 0))
+        .select("_cx", "_cy", buckets(F.col("_nr")).alias("_rb"), buckets(F.col("_nl")).alias("_lb"))
+    )
 
     def fan_out(n):
         return F.explode(F.sequence(F.lit(0), F.col(n) - F.lit(1)))
