@@ -11,7 +11,11 @@ def data_root() -> str:
 
 
 def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
+    """A data folder under TEST_DATA_DIR; tests over the optional ``odd`` folder skip when it is absent."""
+    path = os.path.join(data_root(), sf)
+    if not os.path.isdir(path):
+        pytest.skip(f"no data folder {sf} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
