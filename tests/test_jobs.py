@@ -62,3 +62,13 @@ def test_merge_payments_holds_each_payment_once(spark, scratch):
     jobs.merge_landed_into(spark, d, root)
     got = jobs.read_payments_table(spark, root)
     assert rows_of_spark(got) == rows_of_spark(landing.merge_landed_payments(spark, d))
+
+
+def test_cli_runs_a_job(spark, scratch):
+    from fraudlab.__main__ import main
+
+    d = sf_dir("sf0.001")
+    out = f"{scratch}/counts"
+    assert main(["fraud_scenario_counts", d, out]) == 0
+    got = spark.read.parquet(out)
+    assert sorted(r.TX_FRAUD_SCENARIO for r in got.collect()) == [0, 1, 2, 3]
