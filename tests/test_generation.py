@@ -200,3 +200,21 @@ def test_build_is_reproducible(spark, scratch):
     a = G.build_fraud_dataset(spark, d, n_days=20, out_dir=f"{scratch}/a")
     b = G.build_fraud_dataset(spark, d, n_days=20, out_dir=f"{scratch}/b")
     _same(a, b)
+
+
+def test_fallback_share(spark):
+    from fraudlab.plans import building_blocks as B
+
+    raw = B.drawn_normals(spark, sf_dir("sf0.1"))
+    r = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount") <= 0).alias("k")).first()
+    p = 0.02275
+    _within(r.k / r.n, p, math.sqrt(p * (1 - p) / r.n))
+
+
+def test_high_amount_share_with_generated_profiles(spark):
+    terminals = S.terminal_profiles_range(spark, 11, 10000)
+    customers = SP.available_terminals(S.customer_profiles_range(spark, 11, 5000), terminals)
+    tx = S.generate_transactions(customers, 30, 11)
+    r = tx.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("TX_AMOUNT") > 220).alias("k")).first()
+    p = 0.00057
+    _within(r.k / r.n, p, math.sqrt(p * (1 - p) / r.n))
