@@ -108,11 +108,20 @@ def number_copies(df: DataFrame, order_by, name: str) -> DataFrame:
     return small.unionByName(large)
 
 
-def zip_join(left: DataFrame, right: DataFrame, left_order, right_order, name: str = "id") -> DataFrame:
-    """Align two tables row by row: number each by its own order and inner-join on the number."""
-    a = global_row_number(left, left_order, name)
-    b = global_row_number(right, right_order, name)
-    return a.join(b, name, "inner")
+def zip_join(frames, order_by, name: str = "id") -> DataFrame:
+    """Align tables row by row: number each by its own order and inner-join on the number.
+
+    ``frames`` is a list of DataFrames and ``order_by`` one ordering (a list
+    of columns) per frame; rows beyond the shortest table are dropped, as in
+    an inner join.
+    """
+    if len(frames) != len(order_by) or len(frames) < 2:
+        raise ValueError("need at least two frames and one ordering per frame")
+    numbered = [global_row_number(f, o, name) for f, o in zip(frames, order_by)]
+    out = numbered[0]
+    for other in numbered[1:]:
+        out = out.join(other, name, "inner")
+    return out
 
 
 def lookup_by_ordinal(df: DataFrame, index: str, dimension: DataFrame, id_col: str, out: str | None = None) -> DataFrame:

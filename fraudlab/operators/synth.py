@@ -223,17 +223,28 @@ def entity_schedule(ids: DataFrame, id_col: str, days: DataFrame, seed: int, str
     return picks.join(a, "_i").join(b, "_j").select(first, second, "day")
 
 
-def schedule_days(tx: DataFrame) -> DataFrame:
-    """Days 1..max(TX_TIME_DAYS) of a payment table."""
-    m = tx.agg(F.max("TX_TIME_DAYS").alias("_m"))
+def schedule_days(days, spark: SparkSession | None = None) -> DataFrame:
+    """Days 1..n as a one-column table: ``days`` is a day count or a payment table (n = its last day)."""
+    if isinstance(days, int):
+        spark = spark or SparkSession.getActiveSession()
+        return spark.range(1, days + 1).select(F.col("id").cast("int").alias("day"))
+    m = days.agg(F.max("TX_TIME_DAYS").alias("_m"))
     return m.where(F.col("_m") >= 1).select(F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("day"))
 
 
-def terminal_schedule(terminals: DataFrame, tx: DataFrame, seed: int) -> DataFrame:
-    """Two different compromised terminals ``(ter_1, ter_2, day)`` for every payment day."""
-    return entity_schedule(terminals, "TERMINAL_ID", schedule_days(tx), seed, "terminal_schedule", "ter_1", "ter_2")
+def terminal_schedule(terminals: DataFrame, n_days, seed: int) -> DataFrame:
+    """Two different compromised terminals ``(ter_1, ter_2, day)`` for every day.
+
+    ``n_days`` is a day count or a payment table whose last day sets it.
+    """
+    days = schedule_days(n_days, terminals.sparkSession)
+    return entity_schedule(terminals, "TERMINAL_ID", days, seed, "terminal_schedule", "ter_1", "ter_2")
 
 
-def customer_schedule(customers: DataFrame, tx: DataFrame, seed: int) -> DataFrame:
-    """Two different compromised customers ``(cust_1, cust_2, day)`` for every payment day."""
-    return entity_schedule(customers, "CUSTOMER_ID", schedule_days(tx), seed, "customer_schedule", "cust_1", "cust_2")
+def customer_schedule(customers: DataFrame, n_days, seed: int) -> DataFrame:
+    """Two different compromised customers ``(cust_1, cust_2, day)`` for every day.
+
+    ``n_days`` is a day count or a payment table whose last day sets it.
+    """
+    days = schedule_days(n_days, customers.sparkSession)
+    return entity_schedule(customers, "CUSTOMER_ID", days, seed, "customer_schedule", "cust_1", "cust_2")

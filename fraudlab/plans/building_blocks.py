@@ -183,7 +183,7 @@ def daily_compromise_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = T.terminal_schedule(spark, data_dir).withColumnRenamed("day", "terminal_day")
     c = T.customer_schedule(spark, data_dir).withColumnRenamed("day", "customer_day")
     zipped = R.zip_join(
-        t, c, ["terminal_day", "ter_1", "ter_2"], ["customer_day", "cust_1", "cust_2"], "position"
+        [t, c], [["terminal_day", "ter_1", "ter_2"], ["customer_day", "cust_1", "cust_2"]], "position"
     )
     return zipped.select(
         "position", "terminal_day", "ter_1", "ter_2", "customer_day", "cust_1", "cust_2"

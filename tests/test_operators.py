@@ -72,7 +72,7 @@ def test_distinct_pair_and_index(spark):
 def test_zip_join_and_lookup(spark):
     left = spark.createDataFrame([(30,), (10,), (20,)], "a int")
     right = spark.createDataFrame([("z",), ("x",), ("y",)], "b string")
-    got = sorted((r.id, r.a, r.b) for r in R.zip_join(left, right, ["a"], ["b"]).collect())
+    got = sorted((r.id, r.a, r.b) for r in R.zip_join([left, right], [["a"], ["b"]]).collect())
     assert got == [(1, 10, "x"), (2, 20, "y"), (3, 30, "z")]
     dim = spark.createDataFrame([(300,), (100,), (200,), (100,)], "ID long")
     pos = spark.createDataFrame([(0,), (2,), (5,)], "p long")
@@ -110,3 +110,10 @@ def test_unpivot_and_expand(spark):
     assert sorted((r.e if r.e is not None else -1, r.day) for r in rows) == [(-1, 5), (10, 1), (10, 5), (11, 1)]
     days = W.window_days(sched, "ter_1", "ter_2", 3).collect()
     assert sorted((r.entity_id, r.day) for r in days) == [(10, 1), (10, 2), (10, 3), (10, 5), (10, 6), (10, 7), (11, 1), (11, 2), (11, 3)]
+
+
+def test_schedule_from_day_count(spark):
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "TERMINAL_ID long")
+    rows = S.terminal_schedule(ids, 10, 1).collect()
+    assert sorted(r.day for r in rows) == list(range(1, 11))
+    assert all(r.ter_1 != r.ter_2 for r in rows)
