@@ -88,7 +88,10 @@ def start_label_upkeep(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Relabel the affected days of ``table`` for every micro-batch of arriving schedule rows."""
+    """Relabel the affected days of ``table`` for every micro-batch of arriving schedule rows.
+
+    ``table`` must have been created by :func:`init_label_table`.
+    """
     spark = payments.sparkSession
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -110,7 +113,8 @@ def start_label_upkeep(
         current = read_label_table(spark, table).where(F.col("TX_TIME_DAYS").between(span["lo"], span["hi"]))
         changed = changed_days(relabelled, current).persist()
         changed.count()
-        _write_days(relabelled.join(F.broadcast(changed), "TX_TIME_DAYS", "left_semi"), table)
+        changed_set = F.broadcast(changed) if span["n"] <= W.BROADCAST_ROW_LIMIT else changed
+        _write_days(relabelled.join(changed_set, "TX_TIME_DAYS", "left_semi"), table)
         changed.unpersist()
         relabelled.unpersist()
         days.unpersist()
