@@ -93,10 +93,26 @@ def poisson_cdf(rate) -> Column:
     ).otherwise(cdf)
 
 
+# CDF terms searched by a generated CASE chain; longer CDFs (rates above
+# about 40) fall back to a lambda filter over the whole array.
+SEARCH_TERMS = 128
+
+
 def poisson_from_cdf(cdf, u) -> Column:
-    """Inverse-CDF Poisson draw: the number of CDF entries below ``u``."""
-    u = _col(u)
-    return F.size(F.filter(_col(cdf), lambda c: c < u))
+    """Inverse-CDF Poisson draw: the number of CDF entries below ``u``.
+
+    The CDF is increasing, so the count equals the first position whose
+    entry reaches ``u``. A CASE chain finds it, stopping at the first match
+    (about ``rate + 1`` comparisons) inside generated code; only CDFs longer
+    than ``SEARCH_TERMS`` use the interpreted lambda filter.
+    """
+    cdf, u = _col(cdf), _col(u)
+    chain = F.when(F.get(cdf, 0) >= u, F.lit(0))
+    for k in range(1, SEARCH_TERMS):
+        chain = chain.when(F.get(cdf, k) >= u, F.lit(k))
+    chain = chain.otherwise(F.size(cdf))
+    slow = F.size(F.filter(cdf, lambda c: c < u))
+    return F.when(F.size(cdf) <= F.lit(SEARCH_TERMS), chain).otherwise(slow)
 
 
 def poisson_column(df, keys, rate, seed: int, name: str = "count"):

@@ -85,7 +85,7 @@ def test_payments_equal_brute_force(spark):
 
 
 def test_daily_counts_equal_brute_force(spark):
-    rows = [(1, 2.5), (2, 0.0), (3, 35.0), (4, None)]
+    rows = [(1, 2.5), (2, 0.0), (3, 35.0), (4, None), (6, 100.0)]
     df = spark.createDataFrame(
         [(c, 0.0, 0.0, 10.0, 5.0, r) for c, r in rows], schemas.CUSTOMERS
     )
