@@ -16,9 +16,21 @@ from fraudlab.functions.rules import event_timestamp
 
 
 def reasons_array(checks: dict[str, Column]) -> Column:
-    """Ascending, repeat-free array of the names whose check is true."""
-    named = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]
-    return F.array_sort(F.array_distinct(F.filter(F.array(*named), lambda x: x.isNotNull())))
+    """Ascending, repeat-free array of the names whose check is true.
+
+    Names are laid out in ascending order and the unmatched (null) entries
+    removed with ``array_except``, all in generated code.
+    """
+    named = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sorted(checks.items())]
+    return F.array_except(F.array(*named), F.array(F.lit(None).cast("string")))
+
+
+def any_check(checks: dict[str, Column]) -> Column:
+    """True when at least one check is true (null checks count as false)."""
+    out = F.lit(False)
+    for cond in checks.values():
+        out = out | F.coalesce(cond, F.lit(False))
+    return out
 
 
 # Distinct profile IDs that may be broadcast for membership tests (8 bytes each).
@@ -77,8 +89,9 @@ def payment_checks(start=schemas.START_DATE) -> dict[str, Column]:
 def validate_payments(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
     """Payment rows breaking at least one rule, with the ascending list of broken rules."""
     marked = with_membership(tx, customers, terminals)
-    out = marked.withColumn("reasons", reasons_array(payment_checks()))
-    return out.where(F.size("reasons") > 0).select(*schemas.PAYMENT_COLUMNS, "reasons")
+    checks = payment_checks()
+    failing = marked.where(any_check(checks))
+    return failing.select(*schemas.PAYMENT_COLUMNS, reasons_array(checks).alias("reasons"))
 
 
 def orphan_payments(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
