@@ -117,3 +117,21 @@ def test_schedule_from_day_count(spark):
     rows = S.terminal_schedule(ids, 10, 1).collect()
     assert sorted(r.day for r in rows) == list(range(1, 11))
     assert all(r.ter_1 != r.ter_2 for r in rows)
+
+
+def test_schedule_needs_two_entities(spark):
+    import pytest
+
+    ids = spark.createDataFrame([(1,)], "TERMINAL_ID long")
+    with pytest.raises(Exception, match="at least two"):
+        S.terminal_schedule(ids, 3, 1).collect()
+
+
+def test_generate_rejects_bad_day_range(spark):
+    import pytest
+
+    df = spark.createDataFrame([], "CUSTOMER_ID long, mean_nb_tx_per_day double, mean_amount double, std_amount double, available_terminals array<long>")
+    with pytest.raises(ValueError):
+        S.generate_transactions(df, 10, 1, first_day=5, last_day=3)
+    with pytest.raises(ValueError):
+        S.generate_transactions(df, 10, 1, first_day=1, last_day=11)
