@@ -115,9 +115,42 @@ def poisson_from_cdf(cdf, u) -> Column:
     return F.when(F.size(cdf) <= F.lit(SEARCH_TERMS), chain).otherwise(slow)
 
 
+def poisson_draw(rate, u) -> Column:
+    """Inverse-CDF Poisson draw for a per-row rate, without building the CDF array.
+
+    One pass over the terms carries the running probability and cumulative
+    sum (the same arithmetic, in the same order, as :func:`poisson_cdf`) and
+    counts the terms whose cumulative probability stays below ``u``. Use it
+    when every row has its own rate; when many rows share a rate (one per
+    customer), build :func:`poisson_cdf` once and search it with
+    :func:`poisson_from_cdf` instead.
+    """
+    r = usable_rate(rate)
+    u = _col(u)
+    init = F.struct(
+        F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("k"), F.lit(False).alias("done")
+    )
+
+    def step(acc, j):
+        p = F.when(j == 0, F.exp(-r)).otherwise(acc["p"] * r / j.cast("double"))
+        s = acc["s"] + p
+        stop = acc["done"] | (s >= u)
+        return F.struct(
+            p.alias("p"),
+            s.alias("s"),
+            F.when(stop, acc["k"]).otherwise(acc["k"] + F.lit(1)).alias("k"),
+            stop.alias("done"),
+        )
+
+    count = F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"])
+    return F.when(
+        r > F.lit(700.0), F.raise_error(F.lit("Poisson rate too large for inversion"))
+    ).otherwise(count)
+
+
 def poisson_column(df, keys, rate, seed: int, name: str = "count"):
     """Add a Poisson count with a per-row rate, keyed by ``keys``."""
-    return df.withColumn(name, poisson_from_cdf(poisson_cdf(rate), uniform(seed, name, *keys)))
+    return df.withColumn(name, poisson_draw(rate, uniform(seed, name, *keys)))
 
 
 def uniform_index(u, n) -> Column:

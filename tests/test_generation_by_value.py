@@ -130,3 +130,18 @@ def test_schedule_equals_brute_force(spark):
             j = (j + 1) % n
         want.append((day, population[i], population[j]))
     assert got == want
+
+
+def test_single_pass_poisson_equals_cdf_search(spark):
+    from pyspark.sql import functions as F
+
+    from fraudlab.functions import draws as D
+
+    df = spark.range(20000).select("id", (F.col("id") % 97 / 2.0).alias("rate"))
+    u = D.uniform(8, "k", "id")
+    out = df.select(
+        D.poisson_draw("rate", u).alias("a"), D.poisson_from_cdf(D.poisson_cdf("rate"), u).alias("b")
+    )
+    assert out.where("a != b").count() == 0
+    rows = df.select("id", "rate", D.poisson_draw("rate", u).alias("k")).limit(300).collect()
+    assert all(r.k == poisson(r.rate, uniform(8, "k", ("long", r.id))) for r in rows)
