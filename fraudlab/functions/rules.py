@@ -55,10 +55,11 @@ def event_timestamp(day, seconds, start: _dt.date = schemas.START_DATE) -> Colum
     """Wall-clock time ``start + day days + seconds seconds`` as TIMESTAMP_NTZ.
 
     Interval arithmetic, so no 32-bit overflow for large day numbers and no
-    dependence on the session time zone.
+    dependence on the session time zone. A day number beyond the timestamp
+    range gives null instead of failing the query.
     """
     start_ts = F.lit(_dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
-    return start_ts + F.make_dt_interval(days=_col(day), secs=_col(seconds).cast("decimal(18,6)"))
+    return F.try_add(start_ts, F.make_dt_interval(days=_col(day), secs=_col(seconds).cast("decimal(18,6)")))
 
 
 def epoch_day_utc(ts) -> Column:

@@ -41,7 +41,7 @@ def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_day = (epoch_day_utc("landed_at") - F.lit(schemas.START_EPOCH_DAY)).cast("int")
     return (
         parsed.select(landing_day.alias("landing_day"), "TX_TIME_DAYS")
-        .groupBy("landing_day", (F.col("landing_day") - F.col("TX_TIME_DAYS")).cast("int").alias("lateness_days"))
+        .groupBy("landing_day", F.try_subtract("landing_day", "TX_TIME_DAYS").cast("int").alias("lateness_days"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
 

@@ -135,3 +135,8 @@ def test_generate_rejects_bad_day_range(spark):
         S.generate_transactions(df, 10, 1, first_day=5, last_day=3)
     with pytest.raises(ValueError):
         S.generate_transactions(df, 10, 1, first_day=1, last_day=11)
+
+
+def test_event_timestamp_out_of_range_is_null(spark):
+    df = spark.createDataFrame([(2147483647, 5), (-2147483648, 5)], "d int, s int")
+    assert [r.ts for r in df.select(RU.event_timestamp("d", "s").alias("ts")).collect()] == [None, None]
