@@ -30,13 +30,18 @@ def unpivot_pair(df: DataFrame, cols, name: str) -> DataFrame:
 
 
 def expand_days(df: DataFrame, day: str, length: int, name: str = "day") -> DataFrame:
-    """One row for each day ``day .. day+length-1``; not clipped to any last day."""
+    """One row for each day ``day .. day+length-1``; not clipped to any last day.
+
+    Days are expanded in 64-bit arithmetic, so a start near the end of the
+    32-bit range never overflows; days past that range, which no payment day
+    can equal, are left out.
+    """
     if length < 1:
         raise ValueError("a window must last at least one day")
     rest = [c for c in df.columns if c not in (day, name)]
-    return df.select(
-        *rest, F.explode(F.sequence(F.col(day), F.col(day) + F.lit(length - 1))).alias(name)
-    )
+    start = F.col(day).cast("long")
+    expanded = df.select(*rest, F.explode(F.sequence(start, start + F.lit(length - 1))).alias(name))
+    return expanded.where(F.col(name) <= F.lit(2**31 - 1)).withColumn(name, F.col(name).cast("int"))
 
 
 def compromises(schedule: DataFrame, first: str, second: str) -> DataFrame:

@@ -140,3 +140,9 @@ def test_generate_rejects_bad_day_range(spark):
 def test_event_timestamp_out_of_range_is_null(spark):
     df = spark.createDataFrame([(2147483647, 5), (-2147483648, 5)], "d int, s int")
     assert [r.ts for r in df.select(RU.event_timestamp("d", "s").alias("ts")).collect()] == [None, None]
+
+
+def test_windows_near_the_end_of_the_day_range(spark):
+    sched = spark.createDataFrame([(10, None, 2147483646)], schemas.TERMINAL_SCHEDULE)
+    days = sorted(r.day for r in W.window_days(sched, "ter_1", "ter_2", 28).collect())
+    assert days == [2147483646, 2147483647]
