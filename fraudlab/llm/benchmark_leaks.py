@@ -10,7 +10,8 @@ WAND. An item found must then really be there: its question (all but the last
 sentence) and its answer (the last one) each have to share most of their
 four-word runs with the text around the passage.
 
-Case and ASCII punctuation don't count. Long items are indexed in parts of 48 words. The index travels to all tasks in
+Case and ASCII punctuation don't count. Items of over 48 words
+are indexed in equal parts. The index travels to all tasks in
 blocks of a fixed number of items, one block after the other, while word
 statistics cover all items. Missing and empty texts match nothing; rows with
 equal ids are searched one by one.
@@ -54,7 +55,8 @@ def item_terms(items: DataFrame) -> DataFrame:
     def work(part):
         words = plain_words(as_bytes(part.column("text")))
         hashes, owner = hash_words(words, lower=True).view(np.int64), words.owner()
-        place = (np.arange(len(hashes)) - words.first[owner]) // PART
+        parts = (words.counts + PART - 1) // PART
+        place = (np.arange(len(hashes)) - words.first[owner]) * parts[owner] // words.counts[owner]
         table = pa.table({"row": owner, "part": place, "term": hashes})
         sizes = table.group_by(["row", "part"]).aggregate([([], "count_all")]).rename_columns(["row", "part", "length"])
         found = table.group_by(["row", "part", "term"]).aggregate([([], "count_all")]).join(sizes, ["row", "part"])
@@ -110,22 +112,21 @@ class ItemIndex:
             rare[t] = False
         return rare, rest
 
-    def candidates(self, hashes: np.ndarray, passage: np.ndarray, passages: int) -> np.ndarray:
-        """Passages that may reach the threshold for some item; ``passage`` is where each word's first one begins."""
+    def candidates(self, hashes: np.ndarray, step: np.ndarray, head: np.ndarray) -> np.ndarray:
+        """Passages that may reach the threshold for some item.
+
+        ``step`` numbers the passage that begins last at or before each word; ``head`` tells if it is a text's first.
+        """
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         on = np.flatnonzero((self.terms[at] == hashes) & self.rare[at])
-        counts = self.first[at[on] + 1] - self.first[at[on]]
-        entry = np.arange(counts.sum()) + np.repeat(self.first[at[on]] - (np.cumsum(counts) - counts), counts)
-        key = np.repeat(passage[on], counts) * len(self.item) + self.unit[entry]
-        keys, where = np.unique(key, return_inverse=True)
-        sums = np.bincount(where, self.weight[entry])
-        joint = np.searchsorted(keys, keys + len(self.item))
-        joint = np.minimum(joint, max(len(keys) - 1, 0))
-        following = np.where(keys[joint] == keys + len(self.item), sums[joint], 0) if len(keys) else sums
-        most = sums + following + self.rest[keys % len(self.item)]
-        found = keys[most >= THRESHOLD - 1e-9] // len(self.item)
-        alone = keys[sums + self.rest[keys % len(self.item)] >= THRESHOLD - 1e-9] // len(self.item) - 1
-        return np.unique(np.concatenate((found, alone[alone >= 0])))
+        earlier = on[~head[on]]
+        pairs = np.unique(np.concatenate((step[on], step[earlier] - 1)) * len(self.terms) + np.concatenate((at[on], at[earlier])))
+        passage, term = pairs // len(self.terms), pairs % len(self.terms)
+        counts = self.first[term + 1] - self.first[term]
+        entry = np.arange(counts.sum()) + np.repeat(self.first[term] - (np.cumsum(counts) - counts), counts)
+        keys, where = np.unique(np.repeat(passage, counts) * len(self.item) + self.unit[entry], return_inverse=True)
+        most = np.bincount(where, self.weight[entry], len(keys)) + self.rest[keys % len(self.item)]
+        return np.unique(keys[most >= THRESHOLD - 1e-9] // len(self.item))
 
     def search(self, hashes: np.ndarray, threshold: float = THRESHOLD) -> list[tuple[int, float]]:
         """All item parts that score at least ``threshold`` against a passage, by block-max WAND."""
@@ -203,11 +204,11 @@ def _searcher(shared):
         for part in slices(batches):
             words = plain_words(as_bytes(part.column("text")))
             hashes, owner = hash_words(words, lower=True).view(np.int64), words.owner()
-            steps = (words.counts + STEP - 1) // STEP + 1
+            steps = (words.counts + STEP - 1) // STEP
             base = np.cumsum(steps) - steps
-            passage = base[owner] + (np.arange(len(hashes)) - words.first[owner]) // STEP
+            within = (np.arange(len(hashes)) - words.first[owner]) // STEP
             best = defaultdict(lambda: (0.0, 0.0, 0.0))
-            for p in index.candidates(hashes, passage, int(steps.sum())) if len(hashes) else []:
+            for p in index.candidates(hashes, base[owner] + within, within == 0) if len(hashes) else []:
                 row = int(np.searchsorted(base, p, side="right")) - 1
                 text, at = hashes[words.first[row] : words.first[row + 1]], int(p - base[row]) * STEP
                 for unit, score in index.search(text[at : at + PASSAGE]):

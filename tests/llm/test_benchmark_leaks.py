@@ -52,7 +52,7 @@ def test_no_passage_is_ruled_out_wrongly():
         own = [int(index.terms[np.searchsorted(index.first, i, side="right") - 1]) for i in np.flatnonzero(index.unit == u)]
         at = rng.randrange(3900)
         text[at : at + len(own)] = own[: len(text) - at]
-    kept = set(index.candidates(text, np.arange(len(text)) // STEP, 0).tolist())
+    kept = set(index.candidates(text, np.arange(len(text)) // STEP, np.arange(len(text)) < STEP).tolist())
     want = {p for p in range(len(text) // STEP) if scores(index, text[p * STEP : p * STEP + PASSAGE].tolist()).max() >= 0.5}
     assert want and want <= kept
 
