@@ -57,6 +57,10 @@ def normal_column(df, keys, mean, std, seed: int, name: str):
     return df.withColumn(name, _col(mean) + _col(std) * standard_normal(seed, name, *keys))
 
 
+# Largest Poisson rate drawn in one go.
+LARGEST_PART = 700.0
+
+
 def usable_rate(rate) -> Column:
     """The rate as a double, with NaN or negative rates treated as 0 (no events)."""
     r = _col(rate).cast("double")
@@ -69,14 +73,20 @@ def poisson_terms(rate) -> Column:
     return (F.ceil(r + F.lit(12.0) * F.sqrt(r)) + F.lit(12)).cast("int")
 
 
+def poisson_parts(rate) -> Column:
+    """Equal parts that a rate is drawn in; ``exp(-rate)`` underflows for much larger ones."""
+    r = usable_rate(rate)
+    return F.greatest(F.ceil(r / F.lit(LARGEST_PART)), F.lit(1)).cast("int")
+
+
 def poisson_cdf(rate) -> Column:
     """Cumulative Poisson probabilities P(X <= k) for k = 0..terms-1, as an array.
 
     Built with a running product of ``rate / k`` (factorials overflow). Build it
-    once per entity, not per draw. Rates whose ``exp(-rate)`` underflows are
-    rejected, as inversion would then always return the last term.
+    once per entity, not per draw. For a rate of several :func:`poisson_parts`
+    these are the probabilities of one part.
     """
-    r = usable_rate(rate)
+    r = usable_rate(rate) / poisson_parts(rate)
     p0 = F.exp(-r)
     init = F.struct(F.array(p0).alias("cdf"), p0.alias("p"))
 
@@ -88,9 +98,7 @@ def poisson_cdf(rate) -> Column:
         )
 
     cdf = F.aggregate(F.sequence(F.lit(1), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["cdf"])
-    return F.when(
-        r > F.lit(700.0), F.raise_error(F.lit("Poisson rate too large for inversion"))
-    ).otherwise(cdf)
+    return cdf
 
 
 # CDF terms searched by a generated CASE chain; longer CDFs (rates above
@@ -115,6 +123,18 @@ def poisson_from_cdf(cdf, u) -> Column:
     return F.when(F.size(cdf) <= F.lit(SEARCH_TERMS), chain).otherwise(slow)
 
 
+def poisson_count(cdf, parts, seed: int, stream: str, *keys) -> Column:
+    """Poisson draw keyed by ``keys``: the sum of one draw from ``cdf`` for each of ``parts``."""
+    cdf, parts = _col(cdf), _col(parts)
+    first = poisson_from_cdf(cdf, uniform(seed, stream, *keys))
+    more = F.aggregate(
+        F.sequence(F.lit(2), parts),
+        F.lit(0),
+        lambda n, k: n + F.size(F.filter(cdf, lambda c: c < uniform(seed, stream, *keys, k))),
+    )
+    return F.when(parts > F.lit(1), first + more).otherwise(first)
+
+
 def poisson_draw(rate, u) -> Column:
     """Inverse-CDF Poisson draw for a per-row rate, without building the CDF array.
 
@@ -125,27 +145,29 @@ def poisson_draw(rate, u) -> Column:
     customer), build :func:`poisson_cdf` once and search it with
     :func:`poisson_from_cdf` instead.
     """
-    r = usable_rate(rate)
+    parts = poisson_parts(rate)
+    r = usable_rate(rate) / parts
     u = _col(u)
     init = F.struct(
         F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("k"), F.lit(False).alias("done")
     )
 
-    def step(acc, j):
-        p = F.when(j == 0, F.exp(-r)).otherwise(acc["p"] * r / j.cast("double"))
-        s = acc["s"] + p
-        stop = acc["done"] | (s >= u)
-        return F.struct(
-            p.alias("p"),
-            s.alias("s"),
-            F.when(stop, acc["k"]).otherwise(acc["k"] + F.lit(1)).alias("k"),
-            stop.alias("done"),
-        )
-
-    count = F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"])
-    return F.when(
-        r > F.lit(700.0), F.raise_error(F.lit("Poisson rate too large for inversion"))
-    ).otherwise(count)
+    def count(u):
+        def step(acc, j):
+            p = F.when(j == 0, F.exp(-r)).otherwise(acc["p"] * r / j.cast("double"))
+            s = acc["s"] + p
+            stop = acc["done"] | (s >= u)
+            return F.struct(
+                p.alias("p"),
+                s.alias("s"),
+                F.when(stop, acc["k"]).otherwise(acc["k"] + F.lit(1)).alias("k"),
+                stop.alias("done"),
+            )
+
+        return F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"])
+
+    more = F.aggregate(F.sequence(F.lit(2), parts), F.lit(0), lambda n, k: n + count(uniform(0, "poisson part", u, k)))
+    return F.when(parts > F.lit(1), count(u) + more).otherwise(count(u))
 
 
 def poisson_column(df, keys, rate, seed: int, name: str = "count"):

@@ -107,10 +107,10 @@ def amount_quantiles_by_scenario(labelled: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_distinct_customers_per_terminal(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per terminal; a fixed-size sketch per group."""
+def approx_distinct_customers_per_terminal(tx: DataFrame, bits: int = 12) -> DataFrame:
+    """Estimated distinct customers per terminal; sketches stay as small as their groups, up to ``2 ** bits`` bytes."""
     return tx.groupBy("TERMINAL_ID").agg(
-        F.approx_count_distinct("CUSTOMER_ID", rsd).alias("n_customers_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("CUSTOMER_ID", bits)), F.lit(0)).alias("n_customers_est"),
         F.count(F.lit(1)).alias("n_payments"),
     )
 

@@ -136,7 +136,8 @@ def conform_columns(df: DataFrame, schema, sources: dict | None = None) -> DataF
     """Select, rename, cast and fill columns to fit ``schema`` in its order.
 
     ``sources`` maps a target column to a source column name, a Column, or a
-    constant; unmapped targets are taken from the same-named column.
+    number; text constants are given as Columns. A name that ``df`` lacks is an
+    error; unmapped targets are taken from the same-named column.
     """
     sources = sources or {}
     cols = []
@@ -144,7 +145,9 @@ def conform_columns(df: DataFrame, schema, sources: dict | None = None) -> DataF
         src = sources.get(f.name, f.name)
         if isinstance(src, Column):
             c = src
-        elif isinstance(src, str) and src in df.columns:
+        elif isinstance(src, str):
+            if src not in df.columns:
+                raise ValueError(f"no column {src!r} to fill {f.name!r} from; has {df.columns}")
             c = F.col(src)
         else:
             c = F.lit(src)

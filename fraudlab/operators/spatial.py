@@ -22,8 +22,6 @@ from fraudlab import schemas
 
 # Points of one side handled by one join task for a single grid cell.
 POINTS_PER_TASK = 50_000
-# Largest number of salt buckets one side of a cell is split into.
-MAX_SALT = 256
 
 
 def _cell(v, radius: float):
@@ -78,7 +76,7 @@ def radius_join(
     )
 
     def buckets(n):
-        return F.least(F.ceil(n / F.lit(per_task)), F.lit(MAX_SALT)).cast("int")
+        return F.ceil(n / F.lit(per_task)).cast("int")
 
     sides = pts_r.select("_cx", "_cy", F.lit(True).alias("_right")).unionByName(
         l_cells.select("_cx", "_cy", F.lit(False).alias("_right"))

@@ -116,8 +116,9 @@ def daily_counts(customers: DataFrame, n_days: int, seed: int, first_day: int =
         .select("CUSTOMER_ID", "mean_nb_tx_per_day")
         .dropDuplicates(["CUSTOMER_ID"])
         .withColumn("_cdf", D.poisson_cdf("mean_nb_tx_per_day"))
+        .withColumn("_parts", D.poisson_parts("mean_nb_tx_per_day"))
     )
-    days = _day_blocks(custs, first_day, n_days, ["_cdf"])
+    days = _day_blocks(custs, first_day, n_days, ["_cdf", "_parts"])
     return days.select(
         "CUSTOMER_ID",
         F.col("TX_TIME_DAYS").cast("int").alias("TX_TIME_DAYS"),
@@ -126,7 +127,7 @@ def daily_counts(customers: DataFrame, n_days: int, seed: int, first_day: int =
 
 
 def _count_draw(seed: int):
-    return D.poisson_from_cdf("_cdf", D.uniform(seed, "daily_count", "CUSTOMER_ID", "TX_TIME_DAYS")).cast("int")
+    return D.poisson_count("_cdf", "_parts", seed, "daily_count", "CUSTOMER_ID", "TX_TIME_DAYS").cast("int")
 
 
 def draw_amount(df: DataFrame, keys, mean: str, std: str, seed: int, name: str = "TX_AMOUNT") -> DataFrame:
@@ -178,9 +179,10 @@ def generate_transactions(
         )
         .select("CUSTOMER_ID", "mean_nb_tx_per_day", "mean_amount", "std_amount", "available_terminals")
         .withColumn("_cdf", D.poisson_cdf("mean_nb_tx_per_day"))
+        .withColumn("_parts", D.poisson_parts("mean_nb_tx_per_day"))
     )
-    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf"], rates)
-    counted = days.withColumn("_n", _count_draw(seed)).where(F.col("_n") > 0).drop("_cdf")
+    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf", "_parts"], rates)
+    counted = days.withColumn("_n", _count_draw(seed)).where(F.col("_n") > 0).drop("_cdf", "_parts")
     tx = R.repeat_rows(counted, "_n", "_seq")
     keys = ["CUSTOMER_ID", "TX_TIME_DAYS", "_seq"]
     tx = draw_time_of_day(tx, keys, seed)

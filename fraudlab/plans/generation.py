@@ -21,6 +21,7 @@ from fraudlab.operators import spatial as SP
 from fraudlab.operators import synth as S
 from fraudlab.sources import csvtext
 from fraudlab.sources import tables as T
+from fraudlab.sources.versions import current_parts, publish_parts
 from fraudlab.sources.workspace import new_run_dir
 
 DEFAULT_SEED = 42
@@ -87,10 +88,10 @@ def generate_customer_schedule(spark: SparkSession, data_dir: str, seed: int = D
 
 
 def publish_profiles(terminals: DataFrame, customers: DataFrame, out_dir: str) -> str:
-    """Write terminals and customers as one version and only then point ``out_dir`` at it.
+    """Write terminals and customers as one version and only then point readers of ``out_dir`` at it.
 
-    Both tables of a version are written before the ``_CURRENT`` pointer is
-    replaced, so readers never see terminals and customers of different runs.
+    Both tables are written before either is published, and they are published
+    together, so readers never see terminals and customers of different runs.
     Returns the version folder.
     """
     import uuid
@@ -98,15 +99,14 @@ def publish_profiles(terminals: DataFrame, customers: DataFrame, out_dir: str) -
     version = f"{out_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
     terminals.write.mode("errorifexists").parquet(f"{version}/terminals")
     customers.write.mode("errorifexists").parquet(f"{version}/customers")
-    spark = terminals.sparkSession
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/_CURRENT")
+    publish_parts(terminals.sparkSession, out_dir, {t: f"{version}/{t}" for t in ("terminals", "customers")})
     return version
 
 
 def read_published_profiles(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The terminals and customers of the version ``out_dir`` currently points at."""
-    version = spark.read.text(f"{out_dir}/_CURRENT").first()["value"]
-    return spark.read.parquet(f"{version}/terminals"), spark.read.parquet(f"{version}/customers")
+    parts = current_parts(spark, out_dir)
+    return spark.read.parquet(parts["terminals"]), spark.read.parquet(parts["customers"])
 
 
 def build_fraud_dataset(
@@ -156,6 +156,7 @@ def write_day_range(payments: DataFrame, path: str) -> None:
     """
     (
         payments.withColumn("day", F.col("TX_TIME_DAYS"))
+        .hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**csvtext.CSV_OPTIONS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from fraudlab import schemas
 from fraudlab.operators import synth as S
 from fraudlab.plans import generation, labelling, landing, quality
 from fraudlab.sources import csvtext
+from fraudlab.sources.versions import current_parts, publish_parts
 
 
 def write_labelled_payments(spark: SparkSession, data_dir: str, out_path: str, mode: str = "overwrite") -> None:
@@ -85,43 +85,40 @@ def read_payment_history(spark: SparkSession, path: str) -> DataFrame:
     return generation.read_day_ranges(spark, path)
 
 
-def _current_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        return spark.read.text(f"{root}/_CURRENT").first()["value"]
-    except AnalysisException:
-        return None
-
-
-def publish_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and only then point ``root/_CURRENT`` at it."""
-    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/_CURRENT"
-    )
-    return version
-
-
 def read_payments_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a versioned payment table."""
-    version = _current_version(spark, root)
-    if version is None:
+    """The payments merged so far into the table at ``root``."""
+    folders = list(current_parts(spark, root).values())
+    if not folders:
         return spark.createDataFrame([], schemas.PAYMENTS)
-    return spark.read.schema(schemas.PAYMENTS).parquet(version)
+    return spark.read.schema(schemas.PAYMENTS).parquet(*folders)
 
 
-def merge_payments(spark: SparkSession, root: str, incoming: DataFrame) -> str:
-    """Merge ``incoming`` payments into the versioned table at ``root`` so every payment is held once.
+def merge_payments(spark: SparkSession, root: str, incoming: DataFrame) -> None:
+    """Merge ``incoming`` payments into the table at ``root`` so every payment is held once.
 
-    The new version is the distinct union (nulls equal) of the current
-    version and the incoming rows; readers switch to it only once it is fully
-    written. Rerunning, or restarting after a stop, merges into whatever
-    version is current and so never adds a row twice.
+    Only the days that ``incoming`` has are rewritten, as the distinct union
+    (nulls equal) of their rows and the incoming ones; other days keep their
+    files. Readers see the new days once all are written. A rerun, also after
+    a stop, never adds a row twice.
     """
-    merged = read_payments_table(spark, root).unionByName(incoming.select(*schemas.PAYMENT_COLUMNS)).distinct()
-    return publish_version(merged, root)
-
-
-def merge_landed_into(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Merge the valid landed payments of ``data_dir`` into the versioned payment table at ``root``."""
-    return merge_payments(spark, root, landing.ingest_landed_payments(spark, data_dir))
+    day = F.coalesce(F.col("TX_TIME_DAYS").cast("string"), F.lit("none"))
+    rows = incoming.select(*schemas.PAYMENT_COLUMNS)
+    days = [r.day for r in rows.select(day.alias("day")).distinct().collect()]
+    held = current_parts(spark, root)
+    old = [held[d] for d in days if d in held]
+    if old:
+        rows = spark.read.schema(schemas.PAYMENTS).parquet(*old).unionByName(rows)
+    folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    rows.distinct().withColumn("day", day).hint("rebalance", F.col("day")).write.partitionBy("day").parquet(folder)
+    publish_parts(spark, root, {d: f"{folder}/day={d}" for d in days})
+
+
+def write_profiles(spark: SparkSession, data_dir: str, out_dir: str, seed: int = generation.DEFAULT_SEED) -> None:
+    """Stand-in terminals, and customers with their nearby terminals, published together under ``out_dir``."""
+    terminals = generation.generate_terminal_profiles(spark, data_dir, seed)
+    generation.publish_profiles(terminals, generation.generate_customer_profiles(spark, data_dir, seed), out_dir)
+
+
+def merge_landed_into(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Merge the valid landed payments of ``data_dir`` into the payment table at ``root``."""
+    merge_payments(spark, root, landing.ingest_landed_payments(spark, data_dir))

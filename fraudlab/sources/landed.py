@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from fraudlab import schemas
 
 # Field patterns of a landed line, as regular expressions over trimmed fields.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)Z?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)Z?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Quarantine reasons in the order they are tested.
 REASONS = [
@@ -48,10 +48,11 @@ def parse_timestamp(s: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(s, TIMESTAMP_PATTERN, i)
 
-    secs = part(6).try_cast("decimal(20,9)")
+    # two digits, the point and six more: finer fractions are cut off, not rounded
+    secs = F.substring(part(6), 1, 9).try_cast("decimal(16,6)")
     ts = F.try_make_timestamp_ntz(
         part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"), secs.cast("decimal(16,6)"),
+        part(4).try_cast("int"), part(5).try_cast("int"), secs,
     )
     return F.when(s.rlike(TIMESTAMP_PATTERN) & (secs < F.lit(60)), ts)
 
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     six = F.size(F.col("_fields")) == 6
     parsed = parsed.withColumns({k: F.when(six, v) for k, v in typed.items()})
     reason = (
-        F.when(raw.rlike(r"^[ \r]*$"), F.lit("empty"))
+        F.when(raw.rlike(r"^[ \r]*\z"), F.lit("empty"))
         .when(F.lower(f[0]) == F.lit("tx_datetime"), F.lit("header"))
         .when(~six, F.lit("field_count"))
         .when(F.col("TX_DATETIME").isNull(), F.lit("bad_datetime"))

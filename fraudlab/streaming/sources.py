@@ -8,16 +8,20 @@ from fraudlab import schemas
 from fraudlab.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files that one micro-batch takes in unless the caller says otherwise.
+FILES_PER_TRIGGER = 64
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream with its fixed schema.
 
-    The path is given as a glob so the table may be a single Parquet file or a
-    folder of part files; files are taken oldest first.
+    The path is given as a pattern that matches the table's own name alone, so
+    the table may be a single Parquet file or a folder of part files; files are
+    taken oldest first.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

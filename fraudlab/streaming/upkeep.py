@@ -30,6 +30,7 @@ SCHEDULE_EVENTS_SCHEMA = "kind string, first_id bigint, second_id bigint, day in
 def _write_days(labelled: DataFrame, table: str) -> None:
     (
         labelled.select(*schemas.LABELLED_COLUMNS)
+        .hint("rebalance", F.col("TX_TIME_DAYS"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("TX_TIME_DAYS")
