@@ -187,8 +187,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     anchors = checkpointed(_anchors(texts.select("id", "hash", "text"))).select("id", "hash", F.explode("keys").alias("key"))
     twice = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     listed = anchors.join(twice, "key").groupBy("id", "hash").agg(F.collect_set("key").alias("keys"))
-    sent = _send(texts.join(listed, ["id", "hash"]).select("id", "hash", "text", "keys"))
-    sent = checkpointed(sent.withColumn("name", F.xxhash64("codes")))
+    # the same columns as in the last join, so that Spark shuffles the texts once for both
+    sent = _send(texts.join(listed, ["id", "hash"]).select("doc_id", "id", "hash", "text", "keys")).withColumn("name", F.xxhash64("codes"))
 
     distinct = sent.groupBy("name").agg(F.first("key").alias("key"), F.first("codes").alias("codes"), F.count("*").alias("n"))
     spans = repeated_spans(distinct.select("key", "name", "codes", "n"), shards)
