@@ -22,6 +22,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bound(value, body) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def uniform(seed: int, stream: str, *keys) -> Column:
     """U(0, 1) draw, strictly between 0 and 1, keyed by ``keys``."""
     h = F.xxhash64(F.lit(int(seed)).cast("long"), F.lit(stream), *[_col(k) for k in keys])
@@ -86,19 +91,21 @@ def poisson_cdf(rate) -> Column:
     once per entity, not per draw. For a rate of several :func:`poisson_parts`
     these are the probabilities of one part.
     """
-    r = usable_rate(rate) / poisson_parts(rate)
-    p0 = F.exp(-r)
-    init = F.struct(F.array(p0).alias("cdf"), p0.alias("p"))
 
-    def step(acc, k):
-        p = acc["p"] * r / k.cast("double")
-        return F.struct(
-            F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + p)).alias("cdf"),
-            p.alias("p"),
-        )
+    def cdf(r):
+        p0 = F.exp(-r)
+        init = F.struct(F.array(p0).alias("cdf"), p0.alias("p"))
+
+        def step(acc, k):
+            p = acc["p"] * r / k.cast("double")
+            return F.struct(
+                F.concat(acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + p)).alias("cdf"),
+                p.alias("p"),
+            )
+
+        return F.aggregate(F.sequence(F.lit(1), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["cdf"])
 
-    cdf = F.aggregate(F.sequence(F.lit(1), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["cdf"])
-    return cdf
+    return _bound(usable_rate(rate) / poisson_parts(rate), cdf)
 
 
 # CDF terms searched by a generated CASE chain; longer CDFs (rates above
@@ -145,14 +152,11 @@ def poisson_draw(rate, u) -> Column:
     customer), build :func:`poisson_cdf` once and search it with
     :func:`poisson_from_cdf` instead.
     """
-    parts = poisson_parts(rate)
-    r = usable_rate(rate) / parts
-    u = _col(u)
     init = F.struct(
         F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("k"), F.lit(False).alias("done")
     )
 
-    def count(u):
+    def count(r, u):
         def step(acc, j):
             p = F.when(j == 0, F.exp(-r)).otherwise(acc["p"] * r / j.cast("double"))
             s = acc["s"] + p
@@ -166,8 +170,12 @@ def poisson_draw(rate, u) -> Column:
 
         return F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"])
 
-    more = F.aggregate(F.sequence(F.lit(2), parts), F.lit(0), lambda n, k: n + count(uniform(0, "poisson part", u, k)))
-    return F.when(parts > F.lit(1), count(u) + more).otherwise(count(u))
+    def total(v):
+        own = lambda k: F.when(k == 1, v["u"]).otherwise(uniform(0, "poisson part", v["u"], k))
+        return F.aggregate(F.sequence(F.lit(1), v["parts"]), F.lit(0), lambda n, k: n + _bound(own(k), lambda u: count(v["r"], u)))
+
+    parts = poisson_parts(rate)
+    return _bound(F.struct((usable_rate(rate) / parts).alias("r"), parts.alias("parts"), _col(u).alias("u")), total)
 
 
 def poisson_column(df, keys, rate, seed: int, name: str = "count"):
