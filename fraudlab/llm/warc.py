@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlab.llm.words import checkpointed
+from fraudlab.llm.words import checkpointed, written
 
 #: Longest content of a record in bytes.
 SEGMENT = 32 << 10
@@ -97,7 +97,7 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (page_id, url, html) to gzipped WARC files in the new ``folder``."""
     html = F.coalesce("html", F.lit(""))
-    rows = checkpointed(
+    rows = written(
         pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"), F.monotonically_increasing_id().alias("row"))
     )
     firsts = rows.where(F.octet_length("html") >= MIN_REVISIT).groupBy("digest").agg(F.min(F.struct("page_id", "row")).alias("first"), F.count("*").alias("n"))

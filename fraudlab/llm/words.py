@@ -9,6 +9,7 @@ operations over a whole slice of documents.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -151,6 +152,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like checkpointed, but as a compressed Parquet table, which takes less room where rows hold whole texts."""
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = f"{root.rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
