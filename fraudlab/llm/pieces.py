@@ -3,8 +3,7 @@
 Text is normalised by longest-prefix match against the character map compiled
 into the model. Along the way each normalised byte records which byte of the
 source it came from, so that a piece found in the normalised text projects
-back to a span of source bytes. Where the model's pieces never run on into the
-next word, words are encoded once each and looked up from then on.
+back to a span of source bytes.
 
 A missing or empty text has no pieces. Repeated rows are encoded one by one.
 """
@@ -26,9 +25,6 @@ from sentencepiece import sentencepiece_model_pb2
 from fraudlab.llm.words import documents, map_slices
 
 SPACE = "▁"
-#: Words remembered by one task; beyond that it starts afresh.
-CACHE_WORDS = 300_000
-NO_LEADING_SPACE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class CharacterMap:
@@ -90,12 +86,11 @@ class PieceEncoder:
         spec = proto.normalizer_spec
         self.map = CharacterMap(spec.precompiled_charsmap)
         self.dummy, self.squeeze = spec.add_dummy_prefix, spec.remove_extra_whitespaces
-        self.by_word = not any(p.type == 4 or SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
         self.decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec.precompiled_charsmap, spec.name = b"", "identity"
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.inner = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.sizes = np.array([1 if p.type == 6 else len(p.piece.encode()) for p in proto.pieces], dtype=np.int32)
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The text as the pieces see it, with the source byte of each byte and of the end."""
@@ -120,18 +115,13 @@ class PieceEncoder:
         if not flat:
             return (np.empty(0, dtype=np.int32),) * 3
         whole = flat.decode("utf-8", "replace")
-        parts = NO_LEADING_SPACE.findall(whole) if self.by_word else [whole]
-        known = self.known
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        if new := [w for w in dict.fromkeys(parts) if w not in known]:
-            for word, ids, pieces in zip(new, self.inner.encode(new), self.inner.encode(new, out_type=str), strict=True):
-                sizes = [1 if self.inner.is_byte(i) else len(p.encode()) for i, p in zip(ids, pieces, strict=True)]
-                known[word] = np.array(ids, dtype=np.int32), np.array(sizes, dtype=np.int32)
-        found = [known[w] for w in parts]
-        ends = np.cumsum(np.concatenate([x[1] for x in found]))
+        ids = np.array(self.inner.encode(whole), dtype=np.int32)
+        sizes = self.sizes[ids]
+        if (ids == self.inner.unk_id()).any():
+            sizes = np.array([len(p.encode()) for p in self.inner.encode(whole, out_type=str)])
+        ends = np.cumsum(sizes)
         starts = np.concatenate(([0], ends[:-1]))
-        return np.concatenate([x[0] for x in found]), came[starts].astype(np.int32), came[ends].astype(np.int32)
+        return ids, came[starts].astype(np.int32), came[ends].astype(np.int32)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.decoder.decode(ids) if ids else []

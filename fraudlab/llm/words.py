@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text handled at a time; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
+#: The same where each row gets its own result, so that larger slices bring nothing.
+ROW_SLICE_BYTES = 1 << 20
 
 SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -112,15 +114,15 @@ def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [v or b"" for v in column.cast(pa.large_binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about SLICE_BYTES of text or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds about ``size`` bytes of text or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         begin = held = 0
         for i, n in enumerate(sizes):
-            if held and held + n > SLICE_BYTES:
+            if held and held + n > size:
                 yield batch.slice(begin, i - begin)
                 begin, held = i, 0
             held += n + 1
@@ -131,7 +133,7 @@ def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     """Apply ``work`` to bounded slices of the rows of ``df``."""
 
     def run(batches):
-        for part in slices(batches, text):
+        for part in slices(batches, text, ROW_SLICE_BYTES):
             yield work(part)
 
     return df.mapInArrow(run, schema)
