@@ -168,7 +168,7 @@ def decode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = _encoder(model).decode([x or [] for x in part.column("piece_ids").to_pylist()])
+                texts = _encoder(model).decode([x.values.to_numpy().tolist() if x.is_valid else [] for x in part.column("piece_ids")])
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carry), pa.array(texts, pa.string())], [*carry, "decoded"])
 
     return docs.mapInArrow(run, schema)
