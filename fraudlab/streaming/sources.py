@@ -12,7 +12,7 @@ from fraudlab.sources.tables import table_path
 FILES_PER_TRIGGER = 64
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream with its fixed schema.
 
     The path is given as a pattern that matches the table's own name alone, so
@@ -20,7 +20,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     taken oldest first.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
