@@ -13,6 +13,8 @@ result does not depend on the order in which deliveries arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,11 +33,12 @@ def start_landed_stream(
     terminal_schedule: DataFrame | None = None,
     customer_schedule: DataFrame | None = None,
     available_now: bool = True,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Run the landed-lines stream into ``out_dir``/{payments,quarantine,deliveries}.
 
     With both schedules given, valid payments are labelled before they are
-    written.
+    written. ``finish`` may add columns to them after that.
     """
     spark = lines.sparkSession
     spark.createDataFrame([], DELIVERIES_SCHEMA).write.mode("ignore").parquet(f"{out_dir}/deliveries/epoch=-1")
@@ -61,6 +64,8 @@ def start_landed_stream(
             valid = parsed.where(F.col("reason").isNull()).select("batch_id", "line_no", "landed_at", *schemas.PAYMENT_COLUMNS)
             if label:
                 valid = L.label_transactions(valid, terminal_schedule, customer_schedule)
+            if finish:
+                valid = finish(valid)
             valid.write.mode("overwrite").parquet(f"{out_dir}/payments/epoch={epoch}")
             parsed.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "landed_at", "line", "reason").write.mode(
                 "overwrite"
@@ -80,12 +85,12 @@ def _first_only(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     return rows.join(deliveries, "batch_id").where(F.col("landed_at") == F.col("_first")).drop("_first", "epoch")
 
 
-def read_landed_payments(spark: SparkSession, out_dir: str, labelled: bool = False) -> DataFrame:
-    """Valid payments of every batch's first delivery, as written by the stream."""
+def read_landed_payments(spark: SparkSession, out_dir: str, labelled: bool = False, more: list[str] | None = None) -> DataFrame:
+    """Valid payments of every batch's first delivery, as written by the stream, with the columns in ``more``."""
     cols = ["batch_id", "line_no", *schemas.PAYMENT_COLUMNS]
     if labelled:
         cols += ["TX_FRAUD_SCENARIO", "TX_FRAUD"]
-    return _first_only(spark, out_dir, "payments").select(*cols)
+    return _first_only(spark, out_dir, "payments").select(*cols, *(more or []))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
