@@ -3,8 +3,8 @@
 Global numbering never runs an unpartitioned window. Rows are range
 partitioned on the ordering key, the partitioned table is checkpointed (so
 its sampled boundaries are fixed and a lost executor recomputes nothing
-inconsistent), per-partition counts give each partition its offset, and rows
-are numbered inside their own partition.
+inconsistent), per-partition counts give each partition its offset, and a
+row's number is that offset plus its position in the partition.
 """
 
 from __future__ import annotations
@@ -12,56 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one task numbers or expands at most when a group of identical rows is
-# split into chunks.
-CHUNK_ROWS = 1_000_000
-
-
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _plain_names(order_by) -> list[str]:
-    names = []
-    for c in order_by:
-        if not isinstance(c, str):
-            raise TypeError("weighted numbering needs column names")
-        names.append(c)
-    return names
-
-
-def weighted_row_number(df: DataFrame, order_by, weight: str, name: str = "id", num_partitions: int | None = None) -> DataFrame:
-    """Number rows globally by ``order_by``; each row takes ``weight`` consecutive numbers.
+def global_row_number(df: DataFrame, order_by, name: str = "id", num_partitions: int | None = None) -> DataFrame:
+    """Dense 1-based numbering of a whole table in ``order_by`` order, with one shuffle of its rows.
 
-    Adds ``name`` (the first number of the row, starting at 1). Ties in the
-    ordering are numbered in an arbitrary but fixed order. The input is range
-    partitioned and checkpointed, so numbers are stable across retries.
-    Without ``num_partitions`` adaptive execution sizes the ranges from the
-    measured data, merging only neighbouring ranges so the order holds.
+    Ties take an arbitrary order. They are told apart by their place in the
+    input, so that a key with a large share of all rows spreads over many
+    partitions. Without ``num_partitions`` adaptive execution sizes the ranges
+    from the measured data, merging only neighbouring ranges so the order holds.
     """
-    ordered = _order_cols(order_by)
-    ranged = df.repartitionByRange(num_partitions, *ordered) if num_partitions else df.repartitionByRange(*ordered)
-    parted = (
-        ranged
-        .sortWithinPartitions(*ordered)
-        .withColumn("__wrn_pid", F.spark_partition_id())
-        .withColumn("__wrn_pos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
-    totals = parted.groupBy("__wrn_pid").agg(F.sum(weight).alias("__wrn_w"))
-    offsets = totals.select(
-        "__wrn_pid", (F.sum("__wrn_w").over(Window.orderBy("__wrn_pid")) - F.col("__wrn_w")).alias("__wrn_offset")
-    )
-    within = Window.partitionBy("__wrn_pid").orderBy("__wrn_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = parted.join(F.broadcast(offsets), "__wrn_pid").withColumn(
-        name, (F.col("__wrn_offset") + F.sum(weight).over(within) - F.col(weight) + F.lit(1)).cast("long")
-    )
-    return numbered.drop("__wrn_pid", "__wrn_pos", "__wrn_offset")
-
-
-def global_row_number(df: DataFrame, order_by, name: str = "id", num_partitions: int | None = None) -> DataFrame:
-    """Dense 1-based numbering of a whole table in ``order_by`` order, without a single-task window."""
-    out = weighted_row_number(df.withColumn("_one", F.lit(1)), order_by, "_one", name, num_partitions)
-    return out.drop("_one")
+    cols = [*_order_cols(order_by), F.col("__place")]
+    placed = df.withColumn("__place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(num_partitions, *cols) if num_partitions else placed.repartitionByRange(*cols)
+    # The new ID holds the partition above bit 33 and the row's position in it below.
+    fixed = ranged.sortWithinPartitions(*cols).withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__place", 33)
+    sizes = fixed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
+    number = F.col("__before") + F.col("__place").bitwiseAND(F.lit(2**33 - 1)) + F.lit(1)
+    return fixed.join(F.broadcast(offsets), part == F.col("__part")).select(*df.columns, number.alias(name))
 
 
 def surrogate_key(df: DataFrame, name: str, order_by=None) -> DataFrame:
@@ -80,32 +52,8 @@ def repeat_rows(df: DataFrame, count: str, index: str = "seq") -> DataFrame:
 
 
 def number_copies(df: DataFrame, order_by, name: str) -> DataFrame:
-    """Dense 1..N numbering where rows equal in every column take consecutive numbers.
-
-    Identical rows are first collapsed to one row with a count (a map-side
-    combined aggregate, so even a copy group holding a large share of all rows
-    never meets in one task) and the distinct rows are numbered by weight.
-    Ordinary groups are expanded back where they lie; only groups of more
-    than ``CHUNK_ROWS`` copies are cut into chunks and spread by a shuffle
-    before expansion.
-    """
-    cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = weighted_row_number(groups, order_by, "_copies", "_first")
-    small = numbered.where(F.col("_copies") <= F.lit(CHUNK_ROWS)).select(
-        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - F.lit(1))).alias(name), *cols
-    )
-    chunks = numbered.where(F.col("_copies") > F.lit(CHUNK_ROWS)).select(
-        *cols,
-        "_first",
-        "_copies",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(CHUNK_ROWS)).cast("long"))).alias("_chunk"),
-    )
-    spread = chunks.repartition("_first", "_chunk")
-    lo = F.col("_first") + F.col("_chunk") * F.lit(CHUNK_ROWS)
-    hi = F.least(lo + F.lit(CHUNK_ROWS - 1), F.col("_first") + F.col("_copies") - F.lit(1))
-    large = spread.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
-    return small.unionByName(large)
+    """Dense 1..N numbering, given first, where rows equal in every column take consecutive numbers."""
+    return global_row_number(df, [*order_by, *df.columns], name).select(name, *df.columns)
 
 
 def zip_join(frames, order_by, name: str = "id") -> DataFrame:

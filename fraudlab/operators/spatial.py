@@ -37,6 +37,7 @@ def radius_join(
     left_id: str = "CUSTOMER_ID",
     right_id: str = "TERMINAL_ID",
     per_task: int = POINTS_PER_TASK,
+    only_left: bool = False,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id, d2)`` with squared distance strictly below ``radius**2``.
 
@@ -49,6 +50,9 @@ def radius_join(
     ``b = ceil(right count / per_task)`` buckets; each side is replicated
     over the other side's buckets. A cell crowded on either side is thus
     spread over many tasks, and an ordinary cell stays a single task.
+
+    ``only_left`` gives the IDs of left points that have a partner, possibly
+    more than once, without listing the pairs.
     """
     lx, ly = left_xy
     rx, ry = right_xy
@@ -106,6 +110,10 @@ def radius_join(
         F.col("_ly") - F.col("_ry")
     )
     r2 = float(radius) * float(radius)
+    if only_left:
+        shared = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("_cx", "_cy", "_ls", "_rs")]
+        near = l_salted.alias("l").join(r_salted.alias("r"), [*shared, d2 < F.lit(r2)], "left_semi")
+        return near.select(F.col("_lid").alias(left_id))
     return (
         l_salted.join(r_salted, ["_cx", "_cy", "_ls", "_rs"])
         .select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), d2.alias("d2"))
@@ -154,8 +162,8 @@ def terminal_catchment(customers: DataFrame, terminals: DataFrame, radius: float
 def customers_without_nearby_terminal(customers: DataFrame, terminals: DataFrame, radius: float = schemas.RADIUS) -> DataFrame:
     """Distinct customers with no terminal strictly within the radius."""
     custs = distinct_by(customers, "CUSTOMER_ID")
-    pairs = radius_join(custs, distinct_by(terminals, "TERMINAL_ID"), radius=radius).select("CUSTOMER_ID")
-    return custs.join(pairs, "CUSTOMER_ID", "left_anti").select(
+    near = radius_join(custs, distinct_by(terminals, "TERMINAL_ID"), radius=radius, only_left=True)
+    return custs.join(near, "CUSTOMER_ID", "left_anti").select(
         "CUSTOMER_ID",
         (F.col("x_customer_id").isNotNull() & F.col("y_customer_id").isNotNull()).alias("has_location"),
     )

@@ -123,6 +123,20 @@ def payments_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.filter_within_day(T.payments(spark, data_dir))
 
 
+def drawn_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_days: int = HISTORY_DAYS) -> DataFrame:
+    """Per distinct customer and day, a Poisson count with the customer's own rate."""
+    rates = T.customer_profiles(spark, data_dir).dropDuplicates(["CUSTOMER_ID"]).select("CUSTOMER_ID", "mean_nb_tx_per_day")
+    days = rates.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_days))).alias("day"))
+    return D.poisson_column(days, ["CUSTOMER_ID", "day"], "mean_nb_tx_per_day", seed, "n_tx").select("CUSTOMER_ID", "day", "n_tx")
+
+
+def scheduled_terminals(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The drawn positions of each payment day with the terminals at those positions."""
+    terminals = T.terminal_profiles(spark, data_dir)
+    first = R.lookup_by_ordinal(schedule_positions(spark, data_dir, seed), "first_position", terminals, "TERMINAL_ID", "ter_1")
+    return R.lookup_by_ordinal(first, "second_position", terminals, "TERMINAL_ID", "ter_2")
+
+
 def landed_payments_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid landed payments conformed to the typed six-column payment schema."""
     return R.conform_columns(landing.ingest_landed_payments(spark, data_dir), schemas.PAYMENTS)
@@ -131,9 +145,14 @@ def landed_payments_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_window_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with both compromise-window flags, unmatched flags filled with 0."""
     tx = T.payments(spark, data_dir)
-    marked = W.mark_terminal_windows(tx, T.terminal_schedule(spark, data_dir))
-    marked = W.mark_customer_windows(marked, T.customer_schedule(spark, data_dir))
-    return L.fill_flags(marked, ["compr_term", "compr_cust"])
+    schedules = {
+        "compr_term": ("TERMINAL_ID", W.window_days(T.terminal_schedule(spark, data_dir), "ter_1", "ter_2", schemas.TERMINAL_DAYS)),
+        "compr_cust": ("CUSTOMER_ID", W.window_days(T.customer_schedule(spark, data_dir), "cust_1", "cust_2", schemas.CUSTOMER_DAYS)),
+    }
+    for flag, (key, days) in schedules.items():
+        covered = days.select(F.col("entity_id").alias(key), F.col("day").alias("TX_TIME_DAYS"), F.lit(1).alias(flag))
+        tx = tx.join(covered, [key, "TX_TIME_DAYS"], "left")
+    return L.fill_flags(tx, list(schedules)).select(*schemas.PAYMENT_COLUMNS, *schedules)
 
 
 def high_amount_payments(spark: SparkSession, data_dir: str) -> DataFrame:

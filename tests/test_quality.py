@@ -39,8 +39,7 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert sorted((r.k, r.rn) for r in rows) == [(k, k + 1) for k in range(5000)]
 
 
-def test_number_copies_splits_large_copy_groups(spark, monkeypatch):
-    monkeypatch.setattr(R, "CHUNK_ROWS", 3)
+def test_number_copies_numbers_large_copy_groups(spark):
     df = spark.createDataFrame([(1,)] * 10 + [(0,)] * 2 + [(5,)], "v int")
     rows = sorted((r.n, r.v) for r in R.number_copies(df, ["v"], "n").collect())
     assert [n for n, _ in rows] == list(range(1, 14))
