@@ -13,8 +13,10 @@ four-word runs with the text around the passage.
 Case and ASCII punctuation don't count. Items of over 48 words
 are indexed in equal parts. The index travels to all tasks in
 blocks of a fixed number of items, one block after the other, while word
-statistics cover all items. Missing and empty texts match nothing; rows with
-equal ids are searched one by one.
+statistics cover all items. An item listed several times counts once; different
+texts under one id are searched for one by one and reported under that id.
+Missing and empty texts match nothing; documents with equal ids are searched one
+by one.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def plain_words(texts: list[bytes]) -> Words:
 
 
 def item_terms(items: DataFrame) -> DataFrame:
-    """item_id, part, term, times and the part's length, for every distinct word of every part."""
+    """item_id, version, part, term, times and the part's length, for every distinct word of every part."""
 
     def work(part):
         words = plain_words(as_bytes(part.column("text")))
@@ -60,10 +62,11 @@ def item_terms(items: DataFrame) -> DataFrame:
         table = pa.table({"row": owner, "part": place, "term": hashes})
         sizes = table.group_by(["row", "part"]).aggregate([([], "count_all")]).rename_columns(["row", "part", "length"])
         found = table.group_by(["row", "part", "term"]).aggregate([([], "count_all")]).join(sizes, ["row", "part"])
-        ids = part.column("item_id").take(found["row"].combine_chunks())
-        return pa.RecordBatch.from_arrays([ids, *(found[c].combine_chunks() for c in ("part", "term", "count_all", "length"))], ["item_id", "part", "term", "times", "length"])
+        ids = [part.column(c).take(found["row"].combine_chunks()) for c in ("item_id", "version")]
+        counts = [found[c].combine_chunks() for c in ("part", "term", "count_all", "length")]
+        return pa.RecordBatch.from_arrays([*ids, *counts], ["item_id", "version", "part", "term", "times", "length"])
 
-    return map_slices(items.select("item_id", "text"), work, "item_id long, part long, term long, times long, length long")
+    return map_slices(items.select("item_id", "version", "text"), work, "item_id long, version long, part long, term long, times long, length long")
 
 
 def runs_of(hashes: np.ndarray) -> tuple[np.ndarray, int]:
@@ -177,8 +180,9 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, score and the overlaps of question and answer for every benchmark item found in ``docs``."""
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    terms = item_terms(items.where("item_id is not null"))
-    parts = terms.select("item_id", "part", "length").distinct()
+    items = items.where("item_id is not null").select("item_id", "text").distinct().withColumn("version", F.xxhash64("item_id", "text"))
+    terms = item_terms(items)
+    parts = terms.select("version", "part", "length").distinct()
     total, mean_length = parts.agg(F.count("*"), F.avg("length")).first()
     if not total:
         return spark.createDataFrame([], schema)
@@ -188,19 +192,20 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     out = None
     for b in range(blocks):
-        rows = weighted.where(block == b).select("item_id", "part", "term", "times", "length", "idf").toArrow()
+        rows = weighted.where(block == b).select("version", "part", "term", "times", "length", "idf").toArrow()
         if not rows.num_rows:
             continue
-        texts = {r.item_id: (r.text or "").encode() for r in items.where(block == b).select("item_id", "text").toLocalIterator() if r.item_id is not None}
-        index = spark.sparkContext.broadcast(ItemIndex(list(zip(*(rows[c].to_pylist() for c in rows.column_names), strict=True)), texts, mean_length))
-        found = docs.select("doc_id", "text").mapInArrow(_searcher(index), schema)
+        held = items.where(block == b).collect()
+        texts, ids = {r.version: (r.text or "").encode() for r in held}, {r.version: r.item_id for r in held}
+        index = ItemIndex(list(zip(*(rows[c].to_pylist() for c in rows.column_names), strict=True)), texts, mean_length)
+        found = docs.select("doc_id", "text").mapInArrow(_searcher(spark.sparkContext.broadcast((index, ids))), schema)
         out = found if out is None else out.unionByName(found)
     return out
 
 
 def _searcher(shared):
     def run(batches):
-        index = shared.value
+        index, item_ids = shared.value
         for part in slices(batches):
             words = plain_words(as_bytes(part.column("text")))
             hashes, owner = hash_words(words, lower=True).view(np.int64), words.owner()
@@ -212,8 +217,9 @@ def _searcher(shared):
                 row = int(np.searchsorted(base, p, side="right")) - 1
                 text, at = hashes[words.first[row] : words.first[row + 1]], int(p - base[row]) * STEP
                 for unit, score in index.search(text[at : at + PASSAGE]):
-                    item = int(index.item[unit])
-                    question, answer = index.overlap(item, text, at)
+                    version = int(index.item[unit])
+                    item = item_ids[version]
+                    question, answer = index.overlap(version, text, at)
                     if min(question, answer) >= OVERLAP:
                         best[row, item] = max(best[row, item], (score, question, answer))
             ids = part.column("doc_id").to_pylist()

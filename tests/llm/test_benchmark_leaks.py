@@ -79,6 +79,14 @@ def test_odd_texts_and_long_items(spark, monkeypatch):
     assert drop_leaks(frame(spark, docs).withColumn("extra", F.lit(1)), none).count() == len(docs)
 
 
+def test_repeated_items_and_two_texts_under_one_id(spark):
+    one, two, three = (f"{sentence(s, 25)}. {sentence(s + 10, 8)}" for s in (1, 2, 3))
+    items = spark.createDataFrame([(1, one)] * 3 + [(2, two), (2, three), (2, three)], "item_id long, text string")
+    docs = [f"{sentence(20, 40)} {one}", two, f"{three} {sentence(21, 90)}", f"{two} {three}", sentence(22, 90)]
+    found = leaks(frame(spark, docs), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 2), (3, 2)]
+
+
 def test_words_are_compared_without_case():
     upper, lower = (hash_words(split_words([t]), lower=True) for t in (b"SOME Words", b"some words"))
     assert (upper == lower).all()
