@@ -235,9 +235,10 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    found = leaks(docs, items).select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    """``docs`` without those that hold a benchmark item; other texts under the same id, or also without one, stay."""
+    row = F.xxhash64("doc_id", "text")
+    found = leaks(docs.select(row.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("__row")).distinct()
+    return docs.join(found, row == F.col("__row"), "left_anti")
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,13 @@ def test_repeated_items_and_two_texts_under_one_id(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 2), (3, 2)]
 
 
+def test_clean_texts_stay_when_a_leaking_one_shares_their_id(spark):
+    item = f"{sentence(1, 25)}. {sentence(2, 8)}"
+    docs = [(None, item), (None, sentence(3, 50)), (None, None), (7, sentence(4, 50)), (7, f"{item} {sentence(5)}"), (8, item)]
+    kept = drop_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {docs[1], docs[2], docs[3]}
+
+
 def test_words_are_compared_without_case():
     upper, lower = (hash_words(split_words([t]), lower=True) for t in (b"SOME Words", b"some words"))
     assert (upper == lower).all()
