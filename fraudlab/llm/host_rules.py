@@ -7,8 +7,8 @@ documents isn't condemned for two bad ones. The host verdicts then go back to
 the documents.
 
 A document is kept when it breaks no rule itself and its host isn't rejected.
-A document without text fails as too short. Documents without a host form one
-host of their own. Repeated rows are measured and returned one by one.
+A document without text fails as too short. Documents without a host have
+nothing in common and are judged by their own failures alone. Repeated rows are measured and returned one by one.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     hosts that differ no more than that get a very heavy prior.
     """
     checks = rules(F.col(MEASURES))
-    by_host = measured.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("__host")).agg(
+    name = F.col(host).cast("string")
+    by_host = measured.where(name != "").groupBy(name.alias("__host")).agg(
         F.count("*").alias("n"), *(F.sum(c.cast("long")).alias(r) for r, c in checks.items())
     )
     totals = by_host.agg(
@@ -128,8 +129,9 @@ def judge(docs: DataFrame, carry: list[str], host: str = "source") -> DataFrame:
     measured = measure(docs, list(dict.fromkeys([*carry, host])))
     checks = rules(F.col(MEASURES))
     failed = F.filter(F.array(*(F.when(c, F.lit(r)) for r, c in checks.items())), lambda x: x.isNotNull())
-    joined = measured.withColumn("__key", F.coalesce(F.col(host).cast("string"), F.lit(""))).join(hosts, F.col("__key") == F.col("__host"), "left")
-    return joined.drop("__key", "__host").withColumn("__failed", failed).withColumn("__kept", (F.size("__failed") == 0) & ~F.col("host_rejected"))
+    joined = measured.join(hosts, F.col(host).cast("string") == F.col("__host"), "left").drop("__host")
+    rejected = F.coalesce("host_rejected", F.lit(False))
+    return joined.withColumn("host_rejected", rejected).withColumn("__failed", failed).withColumn("__kept", (F.size("__failed") == 0) & ~rejected)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

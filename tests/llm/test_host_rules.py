@@ -52,5 +52,13 @@ def test_a_bad_host_takes_its_documents_along_but_a_small_one_does_not(spark):
     assert 2001 in kept and 2000 not in kept and not any(1000 <= i < 2000 for i in kept) and len(kept) == 401
 
 
+def test_bad_documents_without_a_host_leave_the_others_alone(spark):
+    junk = "%%% ".join(sentence(1, 40).split())
+    rows = [(i, sentence(i, 40), f"good{i % 20}") for i in range(200)]
+    rows += [(1000 + i, junk if i % 10 else sentence(i, 40), None if i % 4 else "") for i in range(300)]
+    kept = {r.doc_id for r in keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {*range(200), *range(1000, 1300, 10)}
+
+
 def test_no_documents(spark):
     assert keep_good(frame(spark, [])).count() == 0
