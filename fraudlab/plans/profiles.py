@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlab.operators import nearest as N
 from fraudlab.operators import spatial as S
 from fraudlab.sources import tables as T
 
@@ -37,6 +38,11 @@ def customer_terminal_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest terminals of every customer with a location, however far away."""
+    return N.nearest_terminals(T.customer_profiles(spark, data_dir), T.terminal_profiles(spark, data_dir))
+
+
 # All strictly-within-radius pairs by brute force over distinct profiles.
 TERMINAL_CUSTOMER_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM customer_profiles), t AS (SELECT DISTINCT * FROM terminal_profiles)
@@ -90,3 +96,14 @@ SELECT u.CUSTOMER_ID, u.TERMINAL_ID, CAST(u.n_payments AS BIGINT) AS n_payments,
      + (c.y_customer_id - t.y_terminal_id) * (c.y_customer_id - t.y_terminal_id) < 25 AS within_radius
 FROM u LEFT JOIN c ON u.CUSTOMER_ID = c.CUSTOMER_ID LEFT JOIN t ON u.TERMINAL_ID = t.TERMINAL_ID
 """
+
+NEAREST_TERMINALS_SQL = """
+WITH c AS (SELECT DISTINCT CUSTOMER_ID, x_customer_id AS x, y_customer_id AS y FROM customer_profiles WHERE NOT isnan(x_customer_id + y_customer_id)),
+t AS (SELECT DISTINCT TERMINAL_ID, x_terminal_id AS u, y_terminal_id AS v FROM terminal_profiles WHERE NOT isnan(x_terminal_id + y_terminal_id)),
+ranked AS (
+  SELECT CUSTOMER_ID, TERMINAL_ID, (x - u) * (x - u) + (y - v) * (y - v) AS d2,
+         CAST(row_number() OVER (PARTITION BY CUSTOMER_ID ORDER BY (x - u) * (x - u) + (y - v) * (y - v), TERMINAL_ID) AS INTEGER) AS rank
+  FROM c, t
+)
+SELECT CUSTOMER_ID, rank, TERMINAL_ID, sqrt(d2) AS distance FROM ranked WHERE rank <= 10
+"""

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlab.sources import tables as T
 from fraudlab.sources.workspace import new_run_dir
+from fraudlab.streaming import joined as SJ
 from fraudlab.streaming import labelling as SL
 from fraudlab.streaming import landed as SD
 from fraudlab.streaming.sources import stream_table
 
+#: Days of delay that no row of a complete table exceeds.
+ANY_DELAY = 100_000
 
 def stream_label_payments(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Payments labelled as they arrive and appended to a labelled table."""
@@ -30,6 +33,19 @@ def stream_label_payments(spark: SparkSession, data_dir: str, max_files_per_trig
     return SL.read_labelled(spark, f"{run}/labelled")
 
 
+def stream_join_compromises(
+    spark: SparkSession, data_dir: str, delay_days: int = ANY_DELAY, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Payments labelled while the compromise schedules arrive as streams too, each written once its label is final."""
+    run = new_run_dir(spark, "stream-join-compromises")
+    SJ.prepare_marks(spark, run)
+    streams = [stream_table(spark, data_dir, t, max_files_per_trigger) for t in ("payments", "compromised_terminals", "compromised_customers")]
+    SJ.start_joined_labelling(*streams, run, delay_days).awaitTermination()
+    SJ.end_streams(spark, run)
+    SJ.start_joined_labelling(*streams, run, delay_days).awaitTermination()
+    return SL.read_labelled(spark, f"{run}/labelled")
+
+
 def stream_daily_scenario_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day scenario counts kept current while payments stream in."""
     run = new_run_dir(spark, "stream-daily-scenario-counts")

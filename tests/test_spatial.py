@@ -1,8 +1,11 @@
+import random
+
 import pytest
 
 from conftest import duck, sf_dir
 from helpers import assert_same_rows
 from fraudlab import schemas
+from fraudlab.operators import nearest
 from fraudlab.operators import spatial as S
 from fraudlab.plans import profiles as P
 
@@ -72,3 +75,23 @@ def test_crowded_cells_match_brute_force(spark):
     )
     got = sorted((r.CUSTOMER_ID, r.TERMINAL_ID) for r in S.radius_join(c, t, per_task=7).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_nearest_terminals_match_all_pairs(spark, folder):
+    assert_same_rows(P.nearest_terminals(spark, sf_dir(folder)), duck(sf_dir(folder)), P.NEAREST_TERMINALS_SQL)
+
+
+@pytest.mark.parametrize("n, k, limit", [(400, 7, 2_000_000), (400, 7, 0), (4, 7, 2_000_000), (1, 1, 2_000_000), (0, 3, 2_000_000)])
+def test_nearest_of_crowded_and_remote_places(spark, n, k, limit):
+    """Half of the terminals in one spot, some customers very far from all; fewer terminals than asked for."""
+    rng = random.Random(n)
+    at = lambda i, spread: (round(rng.gauss(0, 0.01), 3), 5.0) if i % 2 else (rng.uniform(-spread, spread), rng.uniform(-spread, spread))
+    places, homes = [(i, *at(i, 50)) for i in range(n)], [(i, *at(i, 3000)) for i in range(60)]
+    customers = spark.createDataFrame([(*h, 1.0, 1.0, 1.0) for h in homes], schemas.CUSTOMERS)
+    got = {(r[0], r[1]): r[2] for r in nearest.nearest_terminals(customers, spark.createDataFrame(places, schemas.TERMINALS), k, limit).collect()}
+    want = {}
+    for c, x, y in homes:
+        order = sorted(((x - u) * (x - u) + (y - v) * (y - v), t) for t, u, v in places)[:k]
+        want |= {(c, i + 1): t for i, (_, t) in enumerate(order)}
+    assert got == want

@@ -10,6 +10,7 @@ from fraudlab.plans import labelling as PL
 from fraudlab.plans import landing as PD
 from fraudlab.plans import streams as PS
 from fraudlab.sources import tables as T
+from fraudlab.streaming import joined as SJ
 from fraudlab.streaming import landed as SD
 from fraudlab.streaming import labelling as SL
 from fraudlab.streaming import upkeep as SU
@@ -111,3 +112,34 @@ def test_stream_counts_resume_from_checkpoint(spark, scratch):
     stream = spark.readStream.schema(schemas.PAYMENTS).option("recursiveFileLookup", "true").parquet(src)
     SL.start_daily_scenario_counts(stream, tsched, csched, out, ck).awaitTermination()
     _same(SL.read_latest_counts(spark, out), PL.daily_scenario_counts(spark, d))
+
+
+def test_payments_and_compromises_as_streams(spark, scratch):
+    """Both arrive in three parts; a payment is written before the end once nothing in time can change it."""
+    d, work = sf_dir("sf0.001"), f"{scratch}/run"
+    folders = {}
+    for name in ("payments", "compromised_terminals", "compromised_customers"):
+        table, day = T.read_table(spark, d, name), "TX_TIME_DAYS" if name == "payments" else "day"
+        for i, (lo, hi) in enumerate([(-1, 60), (60, 120), (120, 10**6)]):
+            part = table.where((F.col(day) > lo) & (F.col(day) <= hi))
+            if day == "day" and i == 0:
+                part = part.unionByName(spark.createDataFrame([(9, 9, 200)], table.schema))
+            part.coalesce(1).write.parquet(f"{scratch}/in/{name}/{i}")
+        folders[name] = f"{scratch}/in/{name}"
+
+    def run():
+        streams = [spark.readStream.schema(schemas.TABLES[n]).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f) for n, f in folders.items()]
+        SJ.start_joined_labelling(*streams, work, 5).awaitTermination()
+        return rows_of_spark(SL.read_labelled(spark, f"{work}/labelled"))
+
+    want = rows_of_spark(PL.label_transactions(spark, d))
+    SJ.prepare_marks(spark, work)
+    early = run()
+    assert 0.8 * sum(want.values()) < sum(early.values()) < sum(want.values()) and not early - want
+    SJ.end_streams(spark, work)
+    assert run() == want == run()
+
+
+def test_joined_streams_in_any_order(spark):
+    d = sf_dir("odd")
+    _same(PS.stream_join_compromises(spark, d), PL.label_transactions(spark, d))
