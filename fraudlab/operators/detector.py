@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ def score_payments(model: PipelineModel, payments: DataFrame) -> DataFrame:
     return scored.select(*payments.columns, "score", alert.alias("alert"))
 
 
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The share of frauds as a function of the score that never falls, fitted on ``scored`` payments.
+
+    Payments with equal scores are counted first, so the fit sees one row per
+    distinct score. One payment that is half a fraud is added, so that the
+    function exists even without any payments.
+    """
+    prior = scored.sparkSession.range(1).select(F.lit(0.5).alias("score"), F.lit(0.5).alias("TX_FRAUD"))
+    counted = scored.select("score", F.col("TX_FRAUD").cast("double").alias("TX_FRAUD")).unionByName(prior)
+    shares = counted.groupBy("score").agg(F.avg("TX_FRAUD").alias("share"), F.count(F.lit(1)).cast("double").alias("weight"))
+    return IsotonicRegression(featuresCol="score", labelCol="share", weightCol="weight", predictionCol="probability").fit(shares)
+
+
 def compare_thresholds(scored: DataFrame) -> DataFrame:
     """Alerts, false alerts and missed frauds for every distinct score taken as the threshold.
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlab import schemas
 from fraudlab.operators import detector as D
 from fraudlab.operators import history as H
+from fraudlab.operators.sampling import SAMPLE_SIZE, balanced_sample
+from fraudlab.plans.generation import DEFAULT_SEED
 from fraudlab.plans.labelling import LABELLED_PAYMENTS_SQL, label_transactions
 from fraudlab.sources import tables as T
 from fraudlab.sources.versions import current_parts, publish_parts
@@ -54,6 +57,25 @@ def train_fraud_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*schemas.LABELLED_COLUMNS, "score", "alert")
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out payments with the detector's score and the fraud probability that it stands for.
+
+    The calibration is fitted on the days that the detector learnt from and saved beside it.
+    """
+    features, run = build_detector_features(spark, data_dir), new_run_dir(spark, "calibrated-detector")
+    model = save_detector(features, f"{run}/model")
+    D.fit_calibration(D.score_payments(model, features.where(F.col("TX_TIME_DAYS") < FIRST_HELD_OUT_DAY))).save(f"{run}/calibration")
+    scored = D.score_payments(model, features.where(F.col("TX_TIME_DAYS") >= FIRST_HELD_OUT_DAY))
+    return IsotonicRegressionModel.load(f"{run}/calibration").transform(scored).select(*schemas.LABELLED_COLUMNS, "score", "probability")
+
+
+def balanced_training_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, size: int = SAMPLE_SIZE) -> DataFrame:
+    """Equally many labelled payments per fraud scenario, weighted to stand for all, written as a table."""
+    out = new_run_dir(spark, "training-sample")
+    balanced_sample(label_transactions(spark, data_dir), "TX_FRAUD_SCENARIO", seed, size).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def compare_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed frauds and false alerts on the held-out payments for every possible threshold."""
     return D.compare_thresholds(train_fraud_detector(spark, data_dir))

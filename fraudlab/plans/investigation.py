@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlab.operators import cards as C
 from fraudlab.operators import graph as G
 from fraudlab.operators import periods as P
+from fraudlab.operators import sliding as S
 from fraudlab.plans.labelling import LABELLED_PAYMENTS_SQL, label_transactions
 from fraudlab.sources import tables as T
+from fraudlab.sources.workspace import new_run_dir
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,21 @@ def compromise_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.compromise_rings(label_transactions(spark, data_dir), T.terminal_profiles(spark, data_dir))
 
 
+def rolling_terminal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and estimated distinct customers of each terminal's last 28 days, day by day.
+
+    The daily sketches are stored once as a table, to which a new day could be added.
+    """
+    out = new_run_dir(spark, "daily-customers")
+    S.daily_customers(T.payments(spark, data_dir)).write.parquet(out)
+    return S.rolling_customers(spark.read.parquet(out))
+
+
+def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's amounts depart from those of the 28 days before."""
+    return S.amount_drift(S.daily_amounts(T.payments(spark, data_dir)))
+
+
 _PAID_AT_SQL = "CAST(TX_TIME_DAYS AS BIGINT) * 86400 + TX_TIME_SECONDS"
 _START_SQL = "TIMESTAMP '2021-12-07 00:00:00'"
 
