@@ -139,7 +139,7 @@ def poisson_count(cdf, parts, seed: int, stream: str, *keys) -> Column:
         F.lit(0),
         lambda n, k: n + F.size(F.filter(cdf, lambda c: c < uniform(seed, stream, *keys, k))),
     )
-    return F.when(parts > F.lit(1), first + more).otherwise(first)
+    return first + F.when(parts > F.lit(1), more).otherwise(F.lit(0))
 
 
 def poisson_draw(rate, u) -> Column:

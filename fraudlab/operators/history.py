@@ -43,6 +43,17 @@ def recent_history(totals: DataFrame, side: str) -> DataFrame:
     )
 
 
+def totals_for(payments: DataFrame, totals: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The part of ``totals`` that the history of ``payments`` needs: their own entities and the days before them."""
+    lo, hi = payments.agg(F.min(DAY), F.max(DAY)).first()
+    if lo is None:
+        return {side: days.limit(0) for side, days in totals.items()}
+    return {
+        side: totals[side].where(F.col(DAY).between(lo - length, hi)).join(payments.select(key).distinct(), key, "left_semi")
+        for side, (key, length) in SIDES.items()
+    }
+
+
 def with_history(payments: DataFrame, totals: dict[str, DataFrame]) -> DataFrame:
     """``payments`` with the recent history of their customer and terminal, by the ``daily_totals`` of each side.
 

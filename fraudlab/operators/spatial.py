@@ -11,6 +11,7 @@ Terminals and customers cluster in town centres, so one cell may hold a
 large share of either side. Both sides are counted per cell (cheap
 map-side aggregates) and a crowded cell is split into a grid of salt
 buckets, so its work spreads over many tasks while ordinary cells stay one.
+The bucket numbers reach the points without a shuffle on the bare cell.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlab import schemas
+from fraudlab.operators.lookups import look_up
 
 # Points of one side handled by one join task for a single grid cell.
 POINTS_PER_TASK = 50_000
@@ -92,15 +94,17 @@ def radius_join(
         .select("_cx", "_cy", buckets(F.col("_nr")).alias("_rb"), buckets(F.col("_nl")).alias("_lb"))
     )
 
+    cells = grid.count()
+
     def fan_out(n):
         return F.explode(F.sequence(F.lit(0), F.col(n) - F.lit(1)))
 
-    r_salted = pts_r.join(grid, ["_cx", "_cy"]).select(
+    r_salted = look_up(pts_r, grid, ["_cx", "_cy"], size=cells).select(
         "_rid", "_rx", "_ry", "_cx", "_cy",
         F.pmod(F.xxhash64("_rid"), F.col("_rb")).cast("int").alias("_rs"),
         fan_out("_lb").alias("_ls"),
     )
-    l_salted = l_cells.join(grid, ["_cx", "_cy"]).select(
+    l_salted = look_up(l_cells, grid, ["_cx", "_cy"], size=cells).select(
         "_lid", "_lx", "_ly", "_cx", "_cy",
         F.pmod(F.xxhash64("_lid"), F.col("_lb")).cast("int").alias("_ls"),
         fan_out("_rb").alias("_rs"),

@@ -106,21 +106,23 @@ def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols,
     )
 
 
-def daily_counts(customers: DataFrame, n_days: int, seed: int, first_day: int = 1) -> DataFrame:
+def daily_counts(customers: DataFrame, n_days: int, seed: int, first_day: int = 1, carry=()) -> DataFrame:
     """Poisson(``mean_nb_tx_per_day``) payments per distinct customer and day ``first_day..n_days``.
 
-    Customers with a null rate are skipped; a rate of 0 always gives 0.
+    Customers with a null rate are skipped; a rate of 0 always gives 0. The
+    customer's columns in ``carry`` are repeated in every row.
     """
     custs = (
         customers.where(F.col("mean_nb_tx_per_day").isNotNull())
-        .select("CUSTOMER_ID", "mean_nb_tx_per_day")
+        .select("CUSTOMER_ID", "mean_nb_tx_per_day", *carry)
         .dropDuplicates(["CUSTOMER_ID"])
         .withColumn("_cdf", D.poisson_cdf("mean_nb_tx_per_day"))
         .withColumn("_parts", D.poisson_parts("mean_nb_tx_per_day"))
     )
-    days = _day_blocks(custs, first_day, n_days, ["_cdf", "_parts"])
+    days = _day_blocks(custs, first_day, n_days, ["_cdf", "_parts", *carry], customers)
     return days.select(
         "CUSTOMER_ID",
+        *carry,
         F.col("TX_TIME_DAYS").cast("int").alias("TX_TIME_DAYS"),
         _count_draw(seed).alias("n_tx"),
     )

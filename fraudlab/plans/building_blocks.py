@@ -75,8 +75,8 @@ def terminal_unit_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _given_counts(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    return S.daily_counts(T.customer_profiles(spark, data_dir), HISTORY_DAYS, seed)
+def _given_counts(spark: SparkSession, data_dir: str, seed: int, carry=()) -> DataFrame:
+    return S.daily_counts(T.customer_profiles(spark, data_dir), HISTORY_DAYS, seed, carry=carry)
 
 
 def payment_slots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -85,8 +85,7 @@ def payment_slots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 
 def _slots_with_profiles(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    profiles = T.customer_profiles(spark, data_dir).dropDuplicates(["CUSTOMER_ID"])
-    return payment_slots(spark, data_dir, seed).join(profiles.select("CUSTOMER_ID", "mean_amount", "std_amount"), "CUSTOMER_ID")
+    return R.repeat_rows(_given_counts(spark, data_dir, seed, ["mean_amount", "std_amount"]), "n_tx", "seq")
 
 
 SLOT_KEYS = ["CUSTOMER_ID", "TX_TIME_DAYS", "seq"]
@@ -114,7 +113,7 @@ def drawn_terminals(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     lists = SP.available_terminals(T.customer_profiles(spark, data_dir), T.terminal_profiles(spark, data_dir)).where(
         F.size("available_terminals") > 0
     )
-    slots = payment_slots(spark, data_dir, seed).join(lists.select("CUSTOMER_ID", "available_terminals"), "CUSTOMER_ID")
+    slots = R.repeat_rows(S.daily_counts(lists, HISTORY_DAYS, seed, carry=["available_terminals"]), "n_tx", "seq")
     return S.pick_from_array(slots, SLOT_KEYS, "available_terminals", seed).select(*SLOT_KEYS, "TERMINAL_ID")
 
 
@@ -145,14 +144,9 @@ def landed_payments_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_window_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with both compromise-window flags, unmatched flags filled with 0."""
     tx = T.payments(spark, data_dir)
-    schedules = {
-        "compr_term": ("TERMINAL_ID", W.window_days(T.terminal_schedule(spark, data_dir), "ter_1", "ter_2", schemas.TERMINAL_DAYS)),
-        "compr_cust": ("CUSTOMER_ID", W.window_days(T.customer_schedule(spark, data_dir), "cust_1", "cust_2", schemas.CUSTOMER_DAYS)),
-    }
-    for flag, (key, days) in schedules.items():
-        covered = days.select(F.col("entity_id").alias(key), F.col("day").alias("TX_TIME_DAYS"), F.lit(1).alias(flag))
-        tx = tx.join(covered, [key, "TX_TIME_DAYS"], "left")
-    return L.fill_flags(tx, list(schedules)).select(*schemas.PAYMENT_COLUMNS, *schedules)
+    marked = W.mark_terminal_windows(tx, T.terminal_schedule(spark, data_dir), schemas.TERMINAL_DAYS)
+    marked = W.mark_customer_windows(marked, T.customer_schedule(spark, data_dir), schemas.CUSTOMER_DAYS)
+    return L.fill_flags(marked, ["compr_term", "compr_cust"])
 
 
 def high_amount_payments(spark: SparkSession, data_dir: str) -> DataFrame:

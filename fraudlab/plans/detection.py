@@ -92,7 +92,7 @@ def stream_score_landed_payments(spark: SparkSession, data_dir: str, max_files_p
         totals[side] = spark.read.parquet(f"{run}/totals/{side}")
 
     def score(payments: DataFrame) -> DataFrame:
-        return D.score_payments(model, H.with_history(payments, totals)).drop(*H.HISTORY_COLUMNS)
+        return D.score_payments(model, H.with_history(payments, H.totals_for(payments, totals))).drop(*H.HISTORY_COLUMNS)
 
     q = SD.start_landed_stream(
         stream_table(spark, data_dir, "payment_csv", max_files_per_trigger),

@@ -95,7 +95,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("TX_TIME_SECONDS").isNull(), F.lit("bad_seconds"))
         .when(F.col("TX_TIME_DAYS").isNull(), F.lit("bad_days"))
     )
-    return parsed.withColumn("reason", reason).drop("_fields")
+    # A filter on a generated column stays above it, so each line is parsed only once.
+    return parsed.select(*lines.columns, *typed, F.explode(F.array(reason)).alias("reason"))
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
