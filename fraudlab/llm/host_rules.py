@@ -13,20 +13,25 @@ nothing in common and are judged by their own failures alone. Repeated rows are
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlab.llm.words import SPACES, as_bytes, documents, hash_windows, hash_words, map_slices, mix, split_words, window_starts
+from fraudlab.llm.words import SPACES, as_bytes, checkpointed, documents, hash_windows, hash_words, map_slices, mix, split_words, window_starts
+from fraudlab.operators.lookups import look_up
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LOWER = UPPER.lower()
+#: What isn't a letter outside of ASCII.
+OTHER_LETTERS = re.compile(r"[\x00-\x7f]+|[\W\d_]+")
 
 MEASURES = "__measures"
-MEASURE_FIELDS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower")
+MEASURE_FIELDS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower", "n_other_letters")
 
 #: A host is rejected when its shrunken share of failing documents exceeds this for any rule.
 HOST_LIMIT = 0.5
@@ -38,7 +43,7 @@ def rules(m: Column) -> dict[str, Column]:
         "short": m["n_words"] < 20,
         "repetitive": 100 * m["n_repeat_words"] > 30 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > m["n_words"],
-        "capitals": m["n_upper"] > m["n_lower"],
+        "capitals": (m["n_upper"] > m["n_lower"]) & (m["n_upper"] + m["n_lower"] > m["n_other_letters"]),
     }
 
 
@@ -73,6 +78,7 @@ def _measure(texts: list[bytes]) -> list[np.ndarray]:
         repeated_words(hash_words(words), words.first),
         without(UPPER),
         without(LOWER),
+        np.array([len(OTHER_LETTERS.sub("", t.decode("utf-8", "replace"))) if not t.isascii() else 0 for t in texts], dtype=np.int64),
     ]
 
 
@@ -90,7 +96,7 @@ def measure(docs: DataFrame, carry: list[str]) -> DataFrame:
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
-    """One row per host: the shrunken failure rate of each rule and whether the host is rejected.
+    """__host and __rates: the shrunken failure rate of each rule and whether the host is rejected.
 
     The beta prior has the overall rate as its mean. Its weight, in documents,
     follows from how much more the hosts' rates differ than chance explains;
@@ -118,20 +124,23 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
         weight = F.least(F.greatest(chance / F.greatest(between, F.lit(1e-9)) - 1, F.lit(1.0)), F.lit(1e6))
         rates[r] = (F.col(r) + mean * weight) / (F.col("n") + weight)
     one_row = F.broadcast(totals)
-    shrunk = by_host.join(one_row, F.lit(True)).select("__host", *(x.alias(f"rate_{r}") for r, x in rates.items()))
-    worst = F.greatest(*(F.col(f"rate_{r}") for r in rates))
-    return shrunk.withColumn("host_rejected", worst > HOST_LIMIT)
+    shrunk = F.struct(*(x.alias(f"rate_{r}") for r, x in rates.items()), (F.greatest(*rates.values()) > HOST_LIMIT).alias("rejected"))
+    return by_host.join(one_row, F.lit(True)).select("__host", shrunk.alias("__rates"))
 
 
 def judge(docs: DataFrame, carry: list[str], host: str = "source") -> DataFrame:
-    """Every document with its measures, failed rules, host rates and the final verdict ``kept``."""
+    """The columns ``carry`` of every document with __measures, __failed rules, the host's __rates and the verdict __kept.
+
+    The hosts' verdicts are sent to the documents while there are up to some
+    millions of hosts, so texts stay where they are.
+    """
     hosts = host_rates(measure(docs, [host]), host)
     measured = measure(docs, list(dict.fromkeys([*carry, host])))
     checks = rules(F.col(MEASURES))
     failed = F.filter(F.array(*(F.when(c, F.lit(r)) for r, c in checks.items())), lambda x: x.isNotNull())
-    joined = measured.join(hosts, F.col(host).cast("string") == F.col("__host"), "left").drop("__host")
-    rejected = F.coalesce("host_rejected", F.lit(False))
-    return joined.withColumn("host_rejected", rejected).withColumn("__failed", failed).withColumn("__kept", (F.size("__failed") == 0) & ~rejected)
+    joined = look_up(measured.withColumn("__host", F.col(host).cast("string")), checkpointed(hosts), ["__host"], "left").drop("__host")
+    rejected = F.coalesce("__rates.rejected", F.lit(False))
+    return joined.withColumn("__failed", failed).withColumn("__kept", (F.size("__failed") == 0) & ~rejected)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -144,5 +153,5 @@ def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge(documents(spark, data_dir).select("doc_id", "source", "text"), ["doc_id"])
     counts = [F.col(MEASURES)[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     basic = F.array_contains("__failed", "short") | F.array_contains("__failed", "repetitive")
-    rates = [c for c in judged.columns if c.startswith("rate_")]
+    rates = [F.col(f"__rates.rate_{r}").alias(f"rate_{r}") for r in rules(F.col(MEASURES))]
     return judged.select("doc_id", *counts, basic.alias("base_failed"), F.col("__kept").alias("kept"), F.col("__failed").alias("failed_rules"), *rates)

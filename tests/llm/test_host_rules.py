@@ -46,7 +46,7 @@ def test_a_bad_host_takes_its_documents_along_but_a_small_one_does_not(spark):
     rows += [(1000 + i, junk if i % 10 else sentence(i, 40), "bad") for i in range(300)]
     rows += [(2000, junk, "small"), (2001, sentence(7, 40), "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    verdict = {r["__host"]: r.host_rejected for r in host_rates(measure(docs, ["source"])).collect()}
+    verdict = {r["__host"]: r["__rates"].rejected for r in host_rates(measure(docs, ["source"])).collect()}
     assert verdict["bad"] and not verdict["small"] and not verdict["good3"]
     kept = {r.doc_id for r in keep_good(docs).collect()}
     assert 2001 in kept and 2000 not in kept and not any(1000 <= i < 2000 for i in kept) and len(kept) == 401
@@ -62,3 +62,18 @@ def test_bad_documents_without_a_host_leave_the_others_alone(spark):
 
 def test_no_documents(spark):
     assert keep_good(frame(spark, [])).count() == 0
+
+
+def test_clean_texts_in_other_scripts_stay(spark):
+    """Invented sentences in Russian and Greek, each with a Latin acronym."""
+    russian, greek = "река камень свет несет зима стекло гавань тихий мотор бумага семь север поле".split(), "ποτάμι πέτρα φως χειμώνας γυαλί λιμάνι ήσυχο χαρτί επτά βορράς χωράφι".split()
+    rows = [(i, " ".join(f"{words[(i * k + k) % len(words)]}{k}" for k in range(1, 40)) + " NATO", f"host{i % 2}") for i in range(50) for words in (russian, greek)]
+    assert keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 100
+    shouted = [(i, sentence(i, 40).upper(), "loud") for i in range(5)]
+    assert keep_good(spark.createDataFrame(shouted, "doc_id long, text string, source string")).count() == 0
+
+
+def test_columns_with_the_names_of_results(spark):
+    docs = frame(spark, [sentence(i, 40) for i in range(5)])
+    docs = docs.selectExpr("*", "1 AS host_rejected", "'x' AS rate_short", "doc_id AS n", "2 AS kept")
+    assert sorted(map(tuple, keep_good(docs).collect())) == sorted(map(tuple, docs.collect()))
