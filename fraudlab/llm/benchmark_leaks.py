@@ -8,13 +8,15 @@ item's frequent words alone can't lift it over the threshold, so a passage
 needs enough weight from its rarer ones. What is left goes through block-max
 WAND. An item found must then really be there: its question (all but the last
 sentence) and its answer (the last one) each have to share most of their
-four-word runs with the text around the passage.
+four-word runs with the text around the passage. Of a short answer, most words
+may also stand there in order and close together.
 
 Case and ASCII punctuation don't count. Items of over 48 words
 are indexed in equal parts. The index travels to all tasks in
 blocks of a fixed number of items, one block after the other, while word
 statistics cover all items. An item listed several times counts once; different
-texts under one id are searched for one by one and reported under that id.
+texts under one id are searched for one by one and reported under that id, and
+items without an id are reported without one.
 Missing and empty texts match nothing; documents with equal ids are searched one
 by one.
 """
@@ -75,6 +77,21 @@ def runs_of(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     return np.unique(hash_windows(hashes, size)), size
 
 
+def in_order(answer: np.ndarray, text: np.ndarray) -> float:
+    """The largest share of the words of ``answer`` found in order within a stretch of ``text`` twice as long."""
+    best, wanted = 0, answer.tolist()
+    for start in np.flatnonzero(np.isin(text, answer)):
+        row = [0] * (len(wanted) + 1)
+        for word in text[start : start + 2 * len(wanted)].tolist():
+            for i in reversed(range(len(wanted))):
+                if wanted[i] == word:
+                    row[i + 1] = row[i] + 1
+            for i in range(len(wanted)):
+                row[i + 1] = max(row[i], row[i + 1])
+        best = max(best, row[-1])
+    return best / len(wanted)
+
+
 class ItemIndex:
     """Posting lists of one block of items, ready for search.
 
@@ -94,12 +111,14 @@ class ItemIndex:
         self.first = np.append(self.first, len(order))
         self.unit, self.weight = unit[order], weight[order]
         self.rare, self.rest = self._rare(len(parts))
-        self.sizes, self.question, self.answer = {}, {}, {}
+        self.sizes, self.question, self.answer, self.short = {}, {}, {}, {}
         for i, text in texts.items():
             cut = [m.end() for m in LAST_SENTENCE.finditer(text.strip())]
             head, tail = (text.strip()[: cut[-1]], text.strip()[cut[-1] :]) if cut else (text, text)
             a, b = (hash_words(plain_words([x]), lower=True) for x in (head, tail))
             self.sizes[i], self.question[i], self.answer[i] = len(a) + len(b), runs_of(a), runs_of(b)
+            if 0 < len(b) < 2 * RUN:
+                self.short[i] = b
 
     def _rare(self, units: int) -> tuple[np.ndarray, np.ndarray]:
         """Words that an item can't do without, and the most that the others add up to for each item.
@@ -173,14 +192,17 @@ class ItemIndex:
         """Shares of the question's and the answer's runs in the text around word ``at``."""
         near = text[max(0, at - self.sizes[item]) : at + PASSAGE + self.sizes[item]].view(np.uint64)
         share = lambda runs, size: float(np.isin(runs, hash_windows(near, size)).mean()) if len(runs) else 1.0
-        return share(*self.question[item]), share(*self.answer[item])
+        question, answer = share(*self.question[item]), share(*self.answer[item])
+        if question >= OVERLAP > answer and item in self.short:
+            answer = max(answer, in_order(self.short[item], near))
+        return question, answer
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, score and the overlaps of question and answer for every benchmark item found in ``docs``."""
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    items = items.where("item_id is not null").select("item_id", "text").distinct().withColumn("version", F.xxhash64("item_id", "text"))
+    items = items.select("item_id", "text").distinct().withColumn("version", F.xxhash64("item_id", "text"))
     terms = item_terms(items)
     parts = terms.select("version", "part", "length").distinct()
     total, mean_length = parts.agg(F.count("*"), F.avg("length")).first()
@@ -189,7 +211,7 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     held_by = terms.groupBy("term").agg(F.count("*").alias("df"))
     weighted = terms.join(held_by, "term").withColumn("idf", F.log(1 + (total - F.col("df") + 0.5) / (F.col("df") + 0.5)))
     blocks = 1 + items.count() // BLOCK_ITEMS
-    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("version"), F.lit(blocks))
     out = None
     for b in range(blocks):
         rows = weighted.where(block == b).select("version", "part", "term", "times", "length", "idf").toArrow()

@@ -97,3 +97,14 @@ def test_clean_texts_stay_when_a_leaking_one_shares_their_id(spark):
 def test_words_are_compared_without_case():
     upper, lower = (hash_words(split_words([t]), lower=True) for t in (b"SOME Words", b"some words"))
     assert (upper == lower).all()
+
+
+def test_items_without_an_id_and_altered_short_answers(spark):
+    one, two = f"{sentence(1, 25)}. {sentence(2, 5)}", f"{sentence(3, 25)}. {sentence(4, 5)}"
+    altered = two.split()
+    altered[-3] = "changed"
+    other = two.split()[:-5] + sentence(9, 5).split()
+    docs = [f"{sentence(20, 40)} {one}", f"{sentence(21, 40)} {' '.join(altered)} {sentence(22, 40)}", " ".join(other), sentence(23, 90)]
+    items = spark.createDataFrame([(None, one), (None, one), (5, two)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks(frame(spark, docs), items).collect()} == {(0, None), (1, 5)}
+    assert {r.doc_id for r in drop_leaks(frame(spark, docs), items).collect()} == {2, 3}
