@@ -78,17 +78,30 @@ def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+#: Bytes of text hashed at a time; a longer word is a block of its own.
+HASH_BLOCK = 1 << 16
+_POWERS = powers(HASH_BLOCK)
+_INVERSE_POWERS = powers(HASH_BLOCK, np.uint64(pow(int(_BASE), -1, 1 << 64)))
+
+
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word; ``lower`` takes A-Z as a-z."""
-    if not len(words.starts):
-        return np.empty(0, dtype=np.uint64)
-    lengths = words.ends - words.starts
-    before = np.cumsum(lengths) - lengths
-    within = np.arange(lengths.sum()) - np.repeat(before, lengths)
-    letters = words.data[within + np.repeat(words.starts, lengths)]
-    codes = (_LOWER_CODES if lower else BYTE_CODES)[letters]
-    codes *= powers(int(lengths.max()))[within]
-    return mix(np.add.reduceat(codes, before))
+    """A 64-bit hash of each word; ``lower`` takes A-Z as a-z.
+
+    Running sums over a block of text hold all words in it: the difference of
+    two, divided by the power at which the word begins, is the word's own sum.
+    """
+    codes, out, at = _LOWER_CODES if lower else BYTE_CODES, np.empty(len(words.starts), dtype=np.uint64), 0
+    while at < len(out):
+        begin = words.starts[at]
+        to = max(at + 1, int(np.searchsorted(words.ends, begin + HASH_BLOCK, side="right")))
+        data = words.data[begin : words.ends[to - 1]]
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.multiply(codes[data], (_POWERS if len(data) <= HASH_BLOCK else powers(len(data)))[: len(data)], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        starts = words.starts[at:to] - begin
+        out[at:to] = (sums[words.ends[at:to] - begin] - sums[starts]) * _INVERSE_POWERS[starts]
+        at = to
+    return mix(out)
 
 
 def hash_windows(values: np.ndarray, size: int) -> np.ndarray:
