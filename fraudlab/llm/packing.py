@@ -5,23 +5,34 @@ first, enter the shard with the least room that still holds them; the shards
 hang in a balanced tree ordered by remaining room. The capacity is the smallest
 found at which the wanted number of shards suffices.
 
-Only a bounded number of items reaches that step: groups below 1/2048 of all
-bytes are first pooled by hash into 2048 pools, and at most 2048 groups can be
-larger. A group larger than an even share gets a shard to itself, and the rest
-share what is left. A missing text has no bytes and goes with the empty ones.
+Best fit looks at sizes alone, so groups of one size are placed together: the
+tightest shard takes as many of them as it holds, then the next. What reaches
+that step is a table of sizes with the number of groups of each. It stays small:
+d different sizes add up to more than d * d / 2 bytes, so a terabyte of texts
+has fewer than 1.5 million. The groups are then numbered by size and dealt out
+by the quotas found.
+
+A group larger than an even share gets a shard to itself, and the rest share
+what is left. A missing text has no bytes and goes with the empty ones. An empty
+table gives an empty result, and further columns are left aside.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlab.llm.words import checkpointed, documents
+from fraudlab.operators.lookups import look_up
+from fraudlab.operators.rows import global_row_number
 
 SHARDS = 16
-POOLS = 2048
+#: A group with at least one in so many rows is looked up without moving its rows; there can't be more such groups than this.
+HOT = 2048
 #: Rows that one task numbers at a time.
 NUMBERED = 50_000
 GROUP = ["hash", "crc", "size"]
@@ -69,45 +80,61 @@ class RoomTree:
         return least[1]
 
 
-def best_fit(sizes: list[int], shards: int, capacity: int) -> list[int] | None:
-    """The shard of each size, given in falling order; None if ``shards`` of this capacity don't suffice."""
+def best_fit(sizes: list[tuple[int, int]], shards: int, capacity: int) -> list[tuple[int, int]] | None:
+    """Shard and number of groups, in turn, for (size, groups) in falling order; None if ``shards`` of this capacity don't suffice.
+
+    A shard that has just taken a group is still the tightest for the next one of that size, as long as it holds it.
+    """
     tree = RoomTree()
     for s in range(shards):
         tree.add(capacity, s)
     out = []
-    for size in sizes:
-        found = tree.take_tightest(size)
-        if found is None:
-            return None
-        out.append(found[1])
-        tree.add(found[0] - size, found[1])
+    for size, groups in sizes:
+        while groups:
+            found = tree.take_tightest(size)
+            if found is None:
+                return None
+            room, shard = found
+            taken = min(groups, room // size)
+            out.append((shard, taken))
+            tree.add(room - taken * size, shard)
+            groups -= taken
     return out
 
 
-def pack(sizes: list[int], shards: int) -> list[int]:
-    """The shard of each of ``sizes``, packed into ``shards`` of the smallest capacity that works."""
-    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    out, own, left = [0] * len(sizes), 0, sum(sizes)
-    while own < min(shards - 1, len(order)) and sizes[order[own]] * (shards - own) > left:
-        out[order[own]] = own
-        left -= sizes[order[own]]
-        own += 1
-    rest, bins = [sizes[i] for i in order[own:]], shards - own
+def pack(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int]]:
+    """Shard and number of groups, in turn, for (size, groups) in falling order, with the smallest capacity that works."""
+    rest, out, left = list(sizes), [], sum(size * groups for size, groups in sizes)
+    while rest and len(out) < shards - 1 and rest[0][0] * (shards - len(out)) > left:
+        size, groups = rest[0]
+        out.append((len(out), 1))
+        left -= size
+        rest[:1] = [(size, groups - 1)] if groups > 1 else []
     if not rest:
         return out
-    low = max(math.ceil(left / bins), rest[0])
-    high = math.ceil(left / bins) + rest[0]
-    best = best_fit(rest, bins, high)
-    while high - low > low // 100_000:
-        middle = (low + high) // 2
-        found = best_fit(rest, bins, middle)
-        if found is None:
-            low = middle + 1
-        else:
-            best, high = found, middle
-    for i, shard in zip(order[own:], best, strict=True):
-        out[i] = own + shard
-    return out
+    own = len(out)
+    bins = shards - own
+    low = max(math.ceil(left / bins), rest[0][0])
+    high, best = low + rest[0][0], best_fit(rest, bins, low)
+    if best is None:
+        best = best_fit(rest, bins, high)
+        while high - low > low // 100_000:
+            middle = (low + high) // 2
+            found = best_fit(rest, bins, middle)
+            if found is None:
+                low = middle + 1
+            else:
+                best, high = found, middle
+    return out + [(own + shard, groups) for shard, groups in best]
+
+
+def deal(sizes: list[int], groups: list[int], shards: int) -> pa.Table:
+    """For each of ``sizes``, in falling order: the shards of its groups, each up to a number that counts through all groups."""
+    placed = pack(list(zip(sizes, groups, strict=True)), shards)
+    upto = np.cumsum([n for _, n in placed], dtype=np.int64)
+    ends = np.searchsorted(upto, np.cumsum(groups, dtype=np.int64)) + 1
+    quotas = pa.StructArray.from_arrays([pa.array(upto), pa.array([s for s, _ in placed], pa.int32())], ["upto", "shard"])
+    return pa.table({"bytes": pa.array(sizes, pa.int64()), "quotas": pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), quotas)})
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -123,23 +150,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    groups = rows.groupBy(*GROUP).agg(F.sum("size").alias("bytes"))
-    large = F.col("bytes") * POOLS >= total
-    items = groups.groupBy(
-        *(F.when(large, F.col(c)).alias(c) for c in GROUP), F.when(~large, F.pmod("hash", F.lit(POOLS))).alias("pool")
-    ).agg(F.sum("bytes").alias("bytes"))
-    found = sorted(items.collect(), key=lambda r: [-1 if v is None else v for v in r])
-    placed = [(*r[:4], s) for r, s in zip(found, pack([r.bytes for r in found], shards), strict=True)]
-    alone = spark.createDataFrame([(*p[:3], p[4]) for p in placed if p[3] is None], "hash long, crc long, size long, own_shard int")
-    pooled = spark.createDataFrame([p[3:] for p in placed if p[3] is not None], "pool long, pool_shard int")
-    joined = (
-        rows.withColumn("pool", F.pmod("hash", F.lit(POOLS)))
-        .join(F.broadcast(alone), GROUP, "left")
-        .join(F.broadcast(pooled), "pool", "left")
-        .withColumn("shard", F.coalesce("own_shard", "pool_shard"))
-        .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(1 + n_rows // shards // NUMBERED)))
-    )
+    groups = rows.groupBy(*GROUP).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    ranked = global_row_number(groups, [F.desc("bytes"), "hash", "crc"], "number")
+    sizes = ranked.groupBy("bytes").agg(F.count("*").alias("groups"), F.sum("n").alias("rows")).orderBy(F.desc("bytes")).toArrow()
+    n_rows = sum(sizes["rows"].to_pylist())
+    quotas = spark.createDataFrame(deal(sizes["bytes"].to_pylist(), sizes["groups"].to_pylist(), shards), "bytes long, quotas array<struct<upto: long, shard: int>>")
+    own = F.filter("quotas", lambda q: q["upto"] >= F.col("number"))[0]["shard"]
+    placed = look_up(ranked, quotas, ["bytes"], size=sizes.num_rows).select(*GROUP, "n", own.alias("shard"))
+
+    hot = F.broadcast(placed.where(F.col("n") * HOT >= n_rows).drop("n"))
+    joined = rows.join(hot, GROUP).unionByName(rows.join(hot, GROUP, "left_anti").join(placed.drop("n"), GROUP))
+    joined = joined.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(1 + n_rows // shards // NUMBERED)))
     parts = joined.groupBy("shard", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -20,20 +20,27 @@ def plain_best_fit(sizes, shards, capacity):
     return out
 
 
-def test_tree_finds_the_tightest_shard():
+def counted(sizes):
+    """(size, how many) in falling order."""
+    return sorted(Counter(sizes).items(), reverse=True)
+
+
+def test_groups_of_one_size_go_where_one_by_one_would_put_them():
     rng = random.Random(1)
-    for _ in range(200):
-        sizes = sorted((rng.randrange(1, 60) for _ in range(rng.randrange(30))), reverse=True)
+    for _ in range(300):
+        sizes = sorted((rng.randrange(1, 30) for _ in range(rng.randrange(40))), reverse=True)
         shards, capacity = rng.randrange(1, 9), rng.randrange(60, 200)
-        assert best_fit(sizes, shards, capacity) == plain_best_fit(sizes, shards, capacity)
+        found = best_fit(counted(sizes), shards, capacity)
+        assert (found and [s for s, n in found for _ in range(n)]) == plain_best_fit(sizes, shards, capacity)
 
 
-@pytest.mark.parametrize("sizes, largest", [([5, 5, 4, 4, 3, 3], 8), ([100, 1, 1, 1, 1], 100), ([], 0), ([7], 7)])
+@pytest.mark.parametrize("sizes, largest", [([5, 5, 4, 4, 3, 3], 8), ([100, 1, 1, 1, 1], 100), ([50, 50, 50, 50], 100), ([], 0), ([7], 7)])
 def test_shards_are_as_equal_as_the_groups_allow(sizes, largest):
-    load = defaultdict(int)
-    for s, at in zip(sizes, pack(sizes, 3)):
-        load[at] += s
-    assert max(load.values(), default=0) == largest
+    load, left = defaultdict(int), sorted(sizes, reverse=True)
+    for at, n in pack(counted(sizes), 3):
+        load[at] += sum(left[:n])
+        del left[:n]
+    assert not left and max(load.values(), default=0) == largest
 
 
 def check(rows, texts, shards=16):
@@ -59,7 +66,7 @@ def test_sizes_are_near_equal_on_the_documents_table(spark):
     load = defaultdict(int)
     for r in rows:
         load[r.shard] += r.size
-    assert len(load) == 16 and max(load.values()) < 1.005 * min(load.values())
+    assert len(load) == 16 and max(load.values()) < 1.0001 * min(load.values())
 
 
 def test_a_text_that_a_third_of_the_rows_hold_stays_whole(spark):
