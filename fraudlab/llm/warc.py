@@ -9,6 +9,12 @@ refers to it; of equal payloads the one with the smallest page id is kept.
 Reading groups segments by origin, orders them by number, checks that none is
 missing and that the lengths add up to the total, and decodes the framing.
 
+Archives from elsewhere are read too. Record ids are any text; only ids that this
+module wrote hold a page id. Chunks are decoded where the HTTP header names that
+framing. Responses, resources and conversions have a payload, other records
+none, and a payload that the server compressed stays compressed. Each file is
+held in memory as it is stored and unpacked record by record.
+
 A missing page text is an empty payload, a missing id is smaller than any
 other, and repeated rows are records of their own. Archives are text files
 written by Spark, compressed as a whole, and hold a fixed number of records.
@@ -17,8 +23,10 @@ written by Spark, compressed as a whole, and hold a fixed number of records.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 import uuid
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +38,8 @@ from fraudlab.llm.words import checkpointed, written
 SEGMENT = 32 << 10
 CHUNK = 8 << 10
 RECORDS_PER_FILE = 1000
+#: Content that is unpacked before it is passed on.
+BATCH_BYTES = 8 << 20
 #: Shorter payloads aren't worth a revisit.
 MIN_REVISIT = 100
 END = b"\r\n\r\n"
@@ -116,44 +126,54 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     records.write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
 
 
-def parse_records(data: bytes):
-    """Every record of an uncompressed archive as header fields and content."""
-    at = 0
-    while at < len(data):
-        body = data.index(END, at) + len(END)
-        lines = data[at : body - len(END)].decode().split("\r\n")
-        fields = dict(x.split(": ", 1) if ": " in x else (x.rstrip(":"), "") for x in lines[1:])
-        at = body + int(fields["Content-Length"])
-        if not lines[0].startswith("WARC/") or data[at : at + len(END)] != END:
+def parse_records(data: bytes | BinaryIO):
+    """Every record of an uncompressed archive as header fields, their names in lower case, and content."""
+    stream = io.BytesIO(data) if isinstance(data, bytes) else data
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError("a record isn't as long as the one before it says")
+        fields = {}
+        while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+            name, _, value = line.partition(":")
+            fields[name.strip().lower()] = value.strip()
+        size = int(fields["content-length"])
+        content = stream.read(size)
+        if len(content) != size or stream.read(len(END)) != END:
             raise ValueError("a record isn't as long as it says")
-        yield fields, data[body:at]
-        at += len(END)
+        yield fields, content
+
+
+def _row(fields: dict[str, str], content: bytes) -> dict[str, object]:
+    bare = lambda key: fields[key].strip("<>") if key in fields else None
+    number = lambda key: int(fields[key]) if key in fields else None
+    origin = bare("warc-segment-origin-id") or bare("warc-record-id")
+    page = re.match(r"urn:page:(-?\d+):", origin)
+    return {
+        "origin": origin,
+        "number": number("warc-segment-number") or 0,
+        "total": number("warc-segment-total-length"),
+        "record_type": fields["warc-type"],
+        "page_id": int(page[1]) if page else None,
+        "url": bare("warc-target-uri"),
+        "digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+        "refers_to": bare("warc-refers-to"),
+        "content": content,
+    }
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records and segments in the archives of ``folder``."""
+    """Records and segments in the gzipped archives of ``folder``."""
 
     def run(batches):
         for batch in batches:
             for data in batch.column("content"):
-                rows = []
-                for f, content in parse_records(gzip.decompress(data.as_py())):
-                    bare = lambda key: f[key].strip("<>") if key in f else None
-                    own, refers = bare("WARC-Record-ID"), bare("WARC-Refers-To")
-                    origin = bare("WARC-Segment-Origin-ID") or own
-                    rows.append(
-                        {
-                            "origin": origin,
-                            "number": int(f.get("WARC-Segment-Number", 0)),
-                            "total": int(f["WARC-Segment-Total-Length"]) if "WARC-Segment-Total-Length" in f else None,
-                            "record_type": f["WARC-Type"],
-                            "page_id": int(page) if (page := origin.split(":")[2]) else None,
-                            "url": f.get("WARC-Target-URI"),
-                            "digest": f.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None,
-                            "refers_to": refers,
-                            "content": content,
-                        }
-                    )
+                rows, held = [], 0
+                for fields, content in parse_records(gzip.open(io.BytesIO(data.as_py()))):
+                    rows.append(_row(fields, content))
+                    held += len(content)
+                    if held > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, pa.schema(ARROW_FIELDS))
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(ARROW_FIELDS))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
@@ -180,14 +200,26 @@ def reassemble(records: DataFrame) -> DataFrame:
     return records.where("number = 0").select(*names).unionByName(joined.withColumn("content", checked).select(*names))
 
 
+def payload_of(record_type: str, content: bytes) -> bytes | None:
+    """What a record holds besides HTTP headers and framing."""
+    if record_type in ("resource", "conversion"):
+        return content
+    if record_type != "response":
+        return None
+    if not content.startswith(b"HTTP/"):
+        return content
+    header, _, body = content.partition(END)
+    return unchunk(body) if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", header) else body
+
+
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """origin, record_type, page_id, url, digest, refers_to and payload of every page; a revisit has no payload."""
+    """origin, record_type, page_id, url, digest, refers_to and payload of every record; a revisit has no payload."""
 
     def run(batches):
         for batch in batches:
             contents = batch.column("content").to_pylist()
             kinds = batch.column("record_type").to_pylist()
-            payloads = [unchunk(c[c.index(END) + len(END) :]) if k == "response" else None for c, k in zip(contents, kinds, strict=True)]
+            payloads = [payload_of(k, c) for k, c in zip(kinds, contents, strict=True)]
             yield batch.drop_columns(["content"]).append_column("payload", pa.array(payloads, pa.binary()))
 
     whole = reassemble(read_records(spark, folder))

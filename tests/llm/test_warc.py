@@ -1,4 +1,6 @@
+import gzip
 import hashlib
+import os
 from collections import defaultdict
 
 import pytest
@@ -60,6 +62,34 @@ def test_framing_round_trip(payload):
     assert all(len(content) <= SEGMENT for r in records for _, content in parse_records(r + b"\r\n\r\n"))
 
 
+def test_archives_from_elsewhere(spark, scratch):
+    """Records made up for the test: ids by UUID, plain and chunked responses, segments, other types, each packed alone."""
+
+    def record(kind, name, content, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID:<urn:uuid:{name}>", *more, f"content-length: {len(content)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + content + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    records = [
+        record("warcinfo", "a", b"software: x"),
+        record("request", "b", b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", "c", http + b"\r\n5\r\nplain", "WARC-Payload-Digest: sha1:ABC", "WARC-Target-URI: http://x/?a: b"),
+        record("response", "d", http + b"transfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\n0\r\n\r\n"),
+        record("response", "e", b"192.0.2.1"),
+        record("resource", "f", b""),
+        record("continuation", "h", b"two", "WARC-Segment-Origin-ID: <urn:uuid:g>", "WARC-Segment-Number: 2", "WARC-Segment-Total-Length: 6"),
+        record("resource", "g", b"one", "WARC-Segment-Number: 1"),
+    ]
+    os.makedirs(f"{scratch}/foreign")
+    with open(f"{scratch}/foreign/x.warc.gz", "wb") as f:
+        f.write(b"".join(records))
+    got = {r.origin.removeprefix("urn:uuid:"): r for r in read_pages(spark, f"{scratch}/foreign").collect()}
+    assert {k: r.payload and bytes(r.payload) for k, r in got.items()} == {
+        "a": None, "b": None, "c": b"5\r\nplain", "d": b"abc", "e": b"192.0.2.1", "f": b"", "g": b"onetwo"
+    }
+    assert got["c"].url == "http://x/?a: b" and got["c"].digest == "sha1:ABC" and all(r.page_id is None for r in got.values())
+
+
 def test_no_pages(spark, scratch):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert archived_pages(spark, scratch).count() == 0
