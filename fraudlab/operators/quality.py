@@ -94,6 +94,11 @@ def validate_payments(tx: DataFrame, customers: DataFrame, terminals: DataFrame)
     return failing.select(*schemas.PAYMENT_COLUMNS, reasons_array(checks).alias("reasons"))
 
 
+def checked_payments(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Every payment row with the ascending list of rules that it breaks, empty for a good one."""
+    return with_membership(tx, customers, terminals).select(*schemas.PAYMENT_COLUMNS, reasons_array(payment_checks()).alias("reasons"))
+
+
 def orphan_payments(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
     """Payment rows whose customer or terminal has no profile row."""
     marked = with_membership(tx, customers, terminals)
