@@ -23,6 +23,8 @@ from fraudlab.streaming.sources import stream_table
 
 #: The detector learns from the days before this one and is judged on the rest.
 FIRST_HELD_OUT_DAY = 128
+#: Length of the spans that the detector is judged on one after the other.
+BACKTEST_DAYS = 28
 
 
 def write_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -81,6 +83,25 @@ def compare_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.compare_thresholds(train_fraud_detector(spark, data_dir))
 
 
+def backtest_fraud_detector(spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS) -> DataFrame:
+    """False alerts and missed frauds per span of ``days`` days, each judged by a detector that knows earlier days only.
+
+    The first span only serves to learn from. One detector is grown after the
+    other; what reaches the driver is a line of counts for each span.
+    """
+    features = build_detector_features(spark, data_dir)
+    span = F.floor((F.col("TX_TIME_DAYS") - 1) / days).cast("int")
+    spans = sorted(r.span for r in features.select(span.alias("span")).where("span > 0").distinct().collect())
+    fraud, alert = F.col("TX_FRAUD") == 1, F.col("alert") == 1
+    rows = []
+    for first in (s * days + 1 for s in spans):
+        model = D.fit_detector(features.where(F.col("TX_TIME_DAYS") < first))
+        scored = D.score_payments(model, features.where(F.col("TX_TIME_DAYS").between(first, first + days - 1)))
+        counts = scored.agg(F.count(F.lit(1)), F.count_if(fraud), F.count_if(alert & ~fraud), F.count_if(fraud & ~alert)).first()
+        rows.append((first, first + days - 1, *counts))
+    return spark.createDataFrame(rows, "first_day int, last_day int, n_payments long, n_frauds long, false_alerts long, missed_frauds long")
+
+
 def stream_score_landed_payments(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed payments scored as they arrive by the saved detector; bad lines quarantined."""
     run = new_run_dir(spark, "stream-score-landed-payments")

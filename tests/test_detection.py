@@ -7,6 +7,7 @@ from fraudlab import schemas
 from fraudlab.operators import detector as D
 from fraudlab.operators import history as H
 from fraudlab.plans import detection
+from fraudlab.sources import tables as T
 
 LABELLED = "CUSTOMER_ID long, TERMINAL_ID long, TX_AMOUNT double, TX_TIME_DAYS int, TX_FRAUD int"
 
@@ -63,3 +64,21 @@ def test_landed_payments_score_like_held_out_ones(spark):
     assert landed.columns == ["batch_id", "line_no", *schemas.LABELLED_COLUMNS, "score", "alert"]
     both = [(known[tuple(r)[2:-2]], tuple(r)[-2:]) for r in landed.collect() if tuple(r)[2:-2] in known]
     assert both and all(a == b for a, b in both)
+
+
+def test_backtest_knows_earlier_days_only(spark, scratch):
+    """Spans before a cut keep their counts when all later payments are gone."""
+    data, cut = sf_dir("sf0.01"), f"{scratch}/cut"
+    for name in ("compromised_terminals", "compromised_customers"):
+        T.read_table(spark, data, name).write.parquet(f"{cut}/{name}.parquet")
+    T.payments(spark, data).where("TX_TIME_DAYS <= 84").write.parquet(f"{cut}/payments.parquet")
+    whole = [tuple(r) for r in detection.backtest_fraud_detector(spark, data).collect()]
+    assert [r[:2] for r in whole] == [(d, d + 27) for d in range(29, 183, 28)]
+    assert [tuple(r) for r in detection.backtest_fraud_detector(spark, cut).collect()] == whole[:2]
+
+
+def test_backtest_finds_frauds_once_enough_are_known(spark):
+    """From day 85 on, hundreds of earlier frauds of each kind of compromise are there to learn from."""
+    rows = [r for r in detection.backtest_fraud_detector(spark, sf_dir("sf0.1")).collect() if r.first_day >= 85]
+    n, frauds, false_alerts, missed = (sum(r[i] for r in rows) for i in range(2, 6))
+    assert frauds > 100 and (frauds - missed) / frauds - false_alerts / (n - frauds) >= 0.5
