@@ -168,7 +168,10 @@ def poisson_draw(rate, u) -> Column:
                 stop.alias("done"),
             )
 
-        return F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"])
+        # Few draws lie beyond three deviations; only these go through all terms.
+        near = F.ceil(r + F.lit(3.0) * F.sqrt(r)).cast("int") + F.lit(1)
+        soon = F.aggregate(F.sequence(F.lit(0), near), init, step, lambda acc: F.when(acc["done"], acc["k"]))
+        return F.coalesce(soon, F.aggregate(F.sequence(F.lit(0), poisson_terms(r) - F.lit(1)), init, step, lambda acc: acc["k"]))
 
     def total(v):
         own = lambda k: F.when(k == 1, v["u"]).otherwise(uniform(0, "poisson part", v["u"], k))
