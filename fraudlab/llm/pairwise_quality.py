@@ -7,8 +7,9 @@ the weights follow from logistic loss on feature differences. The cut-off is
 the quantile of the learnt scores that matches the share of poor documents, and
 scores are shifted so that it comes to lie at 0.3.
 
-Weights are fitted on at most MAX_LABELLED labelled rows, taken by hash; every
-document is scored. Missing and empty texts have all measures 0 and get a score
+Every labelled row takes part: rows are dealt by hash into groups, and within a
+group each row of the larger class meets several of the other. Newton's method
+adds up slopes and curvatures over the groups. Missing and empty texts have all measures 0 and get a score
 like any other. Without labels of both kinds every score is 0.5.
 """
 
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlab.llm.words import as_bytes, checkpointed, documents, hash_words, map_slices, split_words
+from fraudlab.operators.rows import global_row_number
 
-MAX_LABELLED = 50_000
-PAIRS_PER_DOCUMENT = 8
+#: Labelled rows, about, that are compared with each other.
+GROUP_ROWS = 4096
+#: Partners of each row of the larger class.
+PARTNERS = 8
 CUT = 0.3
 #: Bytes that are counted as groups: marks of junk, sentence marks, shouting, digits, letters.
 BYTE_GROUPS = [b"#*$%&<>@^~=+_\\/", b"|", b".,;:", b"!?", b"0123456789", bytes(range(65, 91)), bytes(range(97, 123)), b"\n"]
@@ -62,35 +66,88 @@ def measured(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), work, "doc_id long, features array<float>")
 
 
-def fit_preferences(values: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the measures and the cut-off among ``values @ weights``."""
-    rng = np.random.default_rng(0)
-    winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
+def preference_gaps(values: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Differences in measures between good documents and poor ones; every row takes part if there are both."""
+    winners, losers = values[good], values[~good]
     if not len(winners) or not len(losers):
-        return np.zeros(values.shape[1]), float(np.log(CUT / (1 - CUT)))
-    n = PAIRS_PER_DOCUMENT * len(values)
-    scale = values.std(axis=0) + 1e-3
-    gaps = (values[rng.choice(winners, n)] - values[rng.choice(losers, n)]) / scale
-    weights = np.zeros(gaps.shape[1])
+        return values[:0]
+    many, few, sign = (winners, losers, 1) if len(winners) >= len(losers) else (losers, winners, -1)
+    turns = np.unique(np.arange(PARTNERS) * len(few) // PARTNERS)
+    return np.concatenate([sign * (many - few[(np.arange(len(many)) + t) % len(few)]) for t in turns])
+
+
+def _summed(groups: DataFrame, work, size: int) -> np.ndarray:
+    """The sum over ``groups`` (features, good) of the ``size`` numbers that ``work`` gives for each."""
+
+    def run(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            for features, good in zip(batch.column("features"), batch.column("good"), strict=True):
+                marks = np.frombuffer(good.as_py(), dtype=bool)
+                total += work(np.frombuffer(features.as_py(), dtype=np.float32).reshape(len(marks), -1).astype(float), marks)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r.sums for r in groups.mapInArrow(run, "sums array<double>").collect()] or [np.zeros(size)], axis=0)
+
+
+def fit_preferences(known: DataFrame, width: int) -> np.ndarray:
+    """Weights of the ``width`` measures, learnt from all rows of ``known`` (doc_id, features, quality)."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        values = table["features"].combine_chunks().flatten().to_numpy()
+        good = table["quality"].to_numpy() == 1
+        return pa.table({"features": pa.array([values.astype(np.float32).tobytes()]), "good": pa.array([good.tobytes()])})
+
+    count = max(1, known.count() // GROUP_ROWS)
+    dealt = known.withColumn("dealt", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    groups = checkpointed(dealt.groupBy("dealt").applyInArrow(pack, "features binary, good binary"))
+
+    def spread(values, good):
+        return np.concatenate(([len(values)], values.sum(axis=0), (values**2).sum(axis=0)))
+
+    n, *sums = _summed(groups, spread, 1 + 2 * width)
+    mean, square = np.array(sums).reshape(2, width) / max(n, 1)
+    scale, weights = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-3, np.zeros(width)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(gaps @ weights, -30, 30)))
-        slope = gaps.T @ (1 - chance) / n - 1e-3 * weights
-        curve = (gaps * (chance * (1 - chance))[:, None]).T @ gaps / n + 1e-3 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    weights /= scale
-    return weights, float(np.quantile(values @ weights, 1 - good.mean()))
+
+        def bend(values, good, weights=weights):
+            gaps = preference_gaps(values, good) / scale
+            chance = 1 / (1 + np.exp(-np.clip(gaps @ weights, -30, 30)))
+            curve = (gaps * (chance * (1 - chance))[:, None]).T @ gaps
+            return np.concatenate(([len(gaps)], gaps.T @ (1 - chance), curve.ravel()))
+
+        pairs, *sums = _summed(groups, bend, 1 + width + width**2)
+        if not pairs:
+            break
+        slope, curve = np.array(sums[:width]) / pairs, np.array(sums[width:]).reshape(width, width) / pairs
+        step = np.linalg.solve(curve + 1e-3 * np.eye(width), slope - 1e-3 * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights / scale
+
+
+def exact_quantile(values: DataFrame, share: float) -> float:
+    """The quantile of the one column of ``values``, between its two nearest rows."""
+    ranked = global_row_number(values, values.columns, "place")
+    at = share * (ranked.count() - 1)
+    near = [r[0] for r in ranked.where(F.col("place").isin(int(at) + 1, int(at) + 2)).orderBy("place").collect()]
+    return near[0] + (at - int(at)) * (near[-1] - near[0])
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id and score of every document; ``labels`` has doc_id and quality and is all that is learnt from."""
     features = checkpointed(measured(docs))
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("features", "quality").toArrow()
-    width = text_features([b""]).shape[1]
-    values = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, width)
-    weights, cut = fit_preferences(values, np.array(sample["quality"].to_pylist(), dtype=int) == 1)
+    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = checkpointed(features.join(marked, "doc_id"))
+    weights = fit_preferences(known, text_features([b""]).shape[1])
+    if not weights.any():
+        return features.select("doc_id", F.lit(0.5).alias("score"))
     worth = F.aggregate(F.zip_with("features", F.lit(weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x)
-    shifted = worth - F.lit(cut) + F.lit(float(np.log(CUT / (1 - CUT)))) if weights.any() else F.lit(0.0)
+    good = known.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    cut = exact_quantile(known.select(worth.alias("worth")), 1 - good)
+    shifted = worth - F.lit(cut) + F.lit(float(np.log(CUT / (1 - CUT))))
     return features.select("doc_id", (1 / (1 + F.exp(-shifted))).alias("score"))
 
 
