@@ -6,6 +6,8 @@ merge into one of all of them, so a sliding window never goes back to payments.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from fraudlab import schemas
 DAY = "TX_TIME_DAYS"
 #: Binary logarithm of the counters in a sketch of distinct customers: a relative standard error of about 1.2%.
 CUSTOMER_SKETCH = 13
+#: Terminals' days that one task follows.
+DAYS_PER_TASK = 500_000
 #: Size of a sketch of amounts: a share of payments is off by about 0.15%.
 AMOUNT_SKETCH = 2000
 #: Steps in which the shares of amounts rise when two sketches are compared.
@@ -32,11 +36,18 @@ def rolling_customers(daily: DataFrame, length: int = schemas.TERMINAL_DAYS) ->
     days are each put together from two of half the length. The last two may
     overlap, as a customer counts once anyway.
     """
-    last = daily.select(F.max(DAY)).scalar()
-    until = F.least(F.col(DAY) + (length - 1), last)
-    asked = daily.select("TERMINAL_ID", F.explode(F.sequence(F.col(DAY), until)).alias(DAY)).distinct()
-    days = asked.join(daily, ["TERMINAL_ID", DAY], "left")
+    held = daily.agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"), F.count("*").alias("n"), F.approx_count_distinct("TERMINAL_ID").alias("terminals")).first()
+    if not held["n"]:
+        held = {"first": 0, "last": 0, "n": 0, "terminals": 0}
+    asked = min(held["n"] * length, held["terminals"] * (held["last"] - held["first"] + 1))
+    parts = max(daily.sparkSession.sparkContext.defaultParallelism, math.ceil(asked / DAYS_PER_TASK))
     terminal = Window.partitionBy("TERMINAL_ID").orderBy(DAY)
+    # Each day with payments answers for the days up to the next one, as far as its window reaches.
+    until = F.least(F.lead(DAY).over(terminal) - 1, F.col(DAY) + (length - 1), F.lit(held["last"]))
+    days = daily.repartition(parts, "TERMINAL_ID").withColumn("until", until)
+    days = days.select("TERMINAL_ID", "n", "customers", F.posexplode(F.sequence(F.col(DAY), "until")).alias("later", DAY))
+    own = F.col("later") == 0
+    days = days.select("TERMINAL_ID", DAY, F.when(own, F.col("n")).alias("n"), F.when(own, F.col("customers")).alias("customers"))
 
     def with_earlier(back: int) -> Column:
         earlier = F.max("customers").over(terminal.rangeBetween(-back, -back))

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck, sf_dir
 from fraudlab import schemas
-from fraudlab.operators import cards, graph, periods
+from fraudlab.operators import cards, graph, periods, sliding
 from fraudlab.plans import investigation, labelling
 from fraudlab.sources import tables as T
 from helpers import assert_same_rows
@@ -118,3 +118,13 @@ def test_rings(spark):
     want = {(("customer", "terminal")[k], i, root[1], sizes[root, 0], sizes[root, 1]) for (k, i), root in rings.items()}
     got = investigation.compromise_rings(spark, folder).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_rolling_customers_take_more_tasks_for_more_days(spark, monkeypatch):
+    rows = [(t, c, day) for t in range(40) for c, day in ((1, 1), (2, 1), (1, 5), (3, 40))]
+    daily = sliding.daily_customers(spark.createDataFrame(rows, "TERMINAL_ID long, CUSTOMER_ID long, TX_TIME_DAYS int"))
+    monkeypatch.setattr(sliding, "DAYS_PER_TASK", 20)
+    found = sliding.rolling_customers(daily)
+    assert found.rdd.getNumPartitions() >= 40
+    got = {(r.day, r.n_payments, r.n_customers_est) for r in found.where("TERMINAL_ID = 3").collect()}
+    assert got == {*((d, 2, 2) for d in range(1, 5)), *((d, 3, 2) for d in range(5, 29)), *((d, 1, 1) for d in range(29, 33)), (40, 1, 1)}
