@@ -30,6 +30,8 @@ from fraudlab.operators import rows as R
 PAYMENTS_PER_BLOCK = 100_000
 # Expected payments per output partition of a generation job.
 PAYMENTS_PER_PARTITION = 1_000_000
+# So many times as many payments are taken in one partition where customers needn't move for it.
+PARTITIONS_IN_ONE = 4
 
 # Normal law of the second of day: mean at noon, standard deviation in seconds.
 TIME_MEAN = 43200.0
@@ -76,13 +78,14 @@ def _block_days(n_days: int):
     return F.least(F.greatest(F.floor(F.lit(float(PAYMENTS_PER_BLOCK)) / rate), F.lit(1)), F.lit(n_days)).cast("int")
 
 
-def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols, rates: DataFrame | None = None) -> DataFrame:
+def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols, rates: DataFrame | None = None, held: int = 0) -> DataFrame:
     """Customer rows cut into blocks of days, spread over partitions sized by expected payments.
 
     ``rates`` (one ``mean_nb_tx_per_day`` per customer, a superset of the
     customers is fine) sizes the partitions; it defaults to ``customers``.
     Passing the bare rate column keeps the sizing query from computing
-    anything else the customer rows carry.
+    anything else the customer rows carry. Customers that already lie in
+    ``held`` partitions stay there if these are about as many as needed.
     """
     spark = customers.sparkSession
     n_days = last_day - first_day + 1
@@ -100,7 +103,7 @@ def _day_blocks(customers: DataFrame, first_day: int, last_day: int, extra_cols,
     blocks = with_len.select("*", F.explode(starts).alias("_lo")).withColumn(
         "_hi", F.least(F.col("_lo") + F.col("_block_days") - F.lit(1), F.lit(last_day))
     )
-    spread = blocks.repartition(parts, "CUSTOMER_ID", "_lo")
+    spread = blocks if held * PARTITIONS_IN_ONE >= parts else blocks.repartition(parts, "CUSTOMER_ID", "_lo")
     return spread.select(
         "CUSTOMER_ID", *extra_cols, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("TX_TIME_DAYS")
     )
@@ -158,13 +161,16 @@ def generate_transactions(
     start: _dt.date = schemas.START_DATE,
     first_day: int = 1,
     last_day: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Expand customer profiles (with ``available_terminals``) into their payment history.
 
     Days ``first_day..last_day`` (default all of 1..n_days). A customer with a
     null or zero rate or an empty terminal list gives no rows. Each payment's
     values are keyed by (customer, day, seq), so any day range gives exactly
-    the payments of those days in the full history.
+    the payments of those days in the full history. ``stored`` tells that
+    ``customers`` is a table as written, with one row per customer; long
+    terminal lists then stay where they are read.
     """
     last_day = n_days if last_day is None else last_day
     if not 1 <= first_day <= last_day <= n_days:
@@ -173,7 +179,7 @@ def generate_transactions(
         F.col("mean_nb_tx_per_day") > 0
     )
     custs = (
-        customers.dropDuplicates(["CUSTOMER_ID"])
+        (customers if stored else customers.dropDuplicates(["CUSTOMER_ID"]))
         .where(
             F.col("mean_nb_tx_per_day").isNotNull()
             & (F.col("mean_nb_tx_per_day") > 0)
@@ -183,7 +189,7 @@ def generate_transactions(
         .withColumn("_cdf", D.poisson_cdf("mean_nb_tx_per_day"))
         .withColumn("_parts", D.poisson_parts("mean_nb_tx_per_day"))
     )
-    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf", "_parts"], rates)
+    days = _day_blocks(custs, first_day, last_day, ["mean_amount", "std_amount", "available_terminals", "_cdf", "_parts"], rates, customers.rdd.getNumPartitions() if stored else 0)
     counted = days.withColumn("_n", _count_draw(seed)).where(F.col("_n") > 0).drop("_cdf", "_parts")
     tx = R.repeat_rows(counted, "_n", "_seq")
     keys = ["CUSTOMER_ID", "TX_TIME_DAYS", "_seq"]

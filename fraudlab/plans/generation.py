@@ -134,7 +134,7 @@ def build_fraud_dataset(
     terminals = spark.read.schema(schemas.TERMINALS).parquet(f"{version}/terminals")
     customers = spark.read.schema(schemas.CUSTOMERS_WITH_TERMINALS).parquet(f"{version}/customers")
 
-    payments = S.generate_transactions(customers, n_days, seed, start)
+    payments = S.generate_transactions(customers, n_days, seed, start, stored=True)
     csvtext.csv_sink_reset_append(payments, f"{out}/payments", reset=True)
     payments = csvtext.csv_scan_positional(spark, f"{out}/payments")
 

@@ -218,3 +218,13 @@ def test_high_amount_share_with_generated_profiles(spark):
     r = tx.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("TX_AMOUNT") > 220).alias("k")).first()
     p = 0.00057
     _within(r.k / r.n, p, math.sqrt(p * (1 - p) / r.n))
+
+
+def test_stored_customers_stay_where_they_are_read(spark, scratch, capsys):
+    rows = [(c, 0.0, 0.0, 20.0, 10.0, 3.0, list(range(50))) for c in range(3)]
+    spark.createDataFrame(rows, schemas.CUSTOMERS_WITH_TERMINALS).coalesce(1).write.parquet(f"{scratch}/customers")
+    customers = spark.read.schema(schemas.CUSTOMERS_WITH_TERMINALS).parquet(f"{scratch}/customers")
+    still = S.generate_transactions(customers, 20, 1, stored=True)
+    still.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(still.collect()) == sorted(S.generate_transactions(customers, 20, 1).collect())
