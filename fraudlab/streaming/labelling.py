@@ -34,7 +34,7 @@ def start_label_stream(
 
 
 def read_labelled(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(schemas.LABELLED_PAYMENTS).parquet(out_path)
+    return spark.read.schema(schemas.LABELLED_PAYMENTS).parquet(out_path).select(*schemas.LABELLED_COLUMNS)
 
 
 def start_daily_scenario_counts(

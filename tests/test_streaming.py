@@ -1,3 +1,4 @@
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -143,3 +144,17 @@ def test_payments_and_compromises_as_streams(spark, scratch):
 def test_joined_streams_in_any_order(spark):
     d = sf_dir("odd")
     _same(PS.stream_join_compromises(spark, d), PL.label_transactions(spark, d))
+
+
+def test_joined_streams_hold_no_payments_in_memory(spark, scratch):
+    noon = datetime.datetime(2021, 12, 8, 12)
+    rows = {"payments": [(noon, 1, 7, 10.0, 43200, 1), (noon, 2, 8, 10.0, 43200, 1)], "compromised_terminals": [(7, 9, 1)], "compromised_customers": [(3, 4, 1)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, schemas.TABLES[name]).write.parquet(f"{scratch}/{name}")
+    SJ.prepare_marks(spark, f"{scratch}/run")
+    SJ.end_streams(spark, f"{scratch}/run")
+    query = SJ.start_joined_labelling(*(spark.readStream.schema(schemas.TABLES[n]).parquet(f"{scratch}/{n}") for n in rows), f"{scratch}/run", 5)
+    query.awaitTermination()
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    labelled = SL.read_labelled(spark, f"{scratch}/run/labelled").collect()
+    assert sorted((r.CUSTOMER_ID, r.TX_FRAUD_SCENARIO) for r in labelled) == [(1, 2), (2, 0)]
