@@ -59,10 +59,7 @@ def window_days(schedule: DataFrame, first: str, second: str, length: int, dedup
     or overlapping windows cover it. Without it every schedule entry yields its
     own rows, reproducing one output copy per matching entry in a later join.
     """
-    starts = compromises(schedule, first, second)
-    if dedupe:
-        starts = starts.distinct()
-    days = expand_days(starts, "start_day", length, "day").select("entity_id", "day")
+    days = expand_days(compromises(schedule, first, second), "start_day", length, "day").select("entity_id", "day")
     return days.distinct() if dedupe else days
 
 

@@ -3,15 +3,14 @@
 The labelled table is stored as Parquet partitioned by payment day. It
 starts as the payments labelled with empty schedules (scenario 1 or 0 by
 amount). Schedule rows arrive as a stream of ``(kind, first_id, second_id,
-day)`` rows. For each micro-batch the new rows are recorded, the days their
-windows cover are computed (a small table, broadcast), and only the payments
-of those days are relabelled against every schedule row seen so far, from
-the original payments, so the inflation factor is applied once to the
-original amount however often a row is relabelled. Of the covered days,
-only those whose labelled rows actually change (compared by an order-free
-per-day fingerprint) are rewritten, by dynamic partition overwrite; every
-other day is left untouched. Replaying a micro-batch after a restart recomputes and
-replaces the same partitions.
+day)`` rows. For each micro-batch the new rows are recorded, and the payments
+that their windows hit are compared with the label that the earlier rows gave
+them. Only the days on which a label changes are rewritten, by dynamic
+partition overwrite; every other day is left untouched. A rewritten day is
+labelled from the original payments against every schedule row seen so far,
+so the inflation factor is applied once to the original amount however often
+a row is relabelled. Which days change follows from the recorded rows alone,
+so replaying a micro-batch after a restart replaces the same partitions.
 """
 
 from __future__ import annotations
@@ -50,36 +49,23 @@ def _schedules(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def init_label_table(payments: DataFrame, table: str) -> None:
     """Write the payments labelled with empty schedules (amount rule only)."""
-    spark = payments.sparkSession
-    empty = spark.createDataFrame([], SCHEDULE_EVENTS_SCHEMA)
-    t, c = _schedules(empty)
-    spark.createDataFrame([], SCHEDULE_EVENTS_SCHEMA).write.mode("ignore").parquet(f"{table}/_schedules/epoch=-1")
+    none = payments.sparkSession.range(0).selectExpr("'' AS kind", "id AS first_id", "id AS second_id", "int(id) AS day")
+    t, c = _schedules(none.where(F.lit(False)))
     _write_days(L.label_transactions(payments, t, c), table)
 
 
-def covered_days(events: DataFrame) -> DataFrame:
-    """Distinct payment days covered by the windows of the given schedule rows."""
-    t, c = _schedules(events)
-    tw = W.window_days(t, "ter_1", "ter_2", schemas.TERMINAL_DAYS).select("day")
-    cw = W.window_days(c, "cust_1", "cust_2", schemas.CUSTOMER_DAYS).select("day")
-    return tw.unionByName(cw).distinct()
-
-
-def day_fingerprints(labelled: DataFrame) -> DataFrame:
-    """Per day: row count and the sum of a 64-bit hash of every row, an order-free fingerprint of its rows."""
-    h = F.xxhash64(*[F.col(c) for c in schemas.LABELLED_COLUMNS])
-    return labelled.groupBy("TX_TIME_DAYS").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h")
-    )
-
+def changed_days(payments: DataFrame, new: DataFrame, earlier: DataFrame, row_bound: int) -> DataFrame:
+    """Days with a payment that ``new`` schedule rows give another label than the ``earlier`` ones did.
 
-def changed_days(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Days whose labelled rows differ between ``new`` and ``old`` (compared by fingerprint)."""
-    a = day_fingerprints(new)
-    b = day_fingerprints(old).withColumnRenamed("_n", "_n_old").withColumnRenamed("_h", "_h_old")
-    j = a.join(b, "TX_TIME_DAYS", "full")
-    same = F.col("_n").eqNullSafe(F.col("_n_old")) & F.col("_h").eqNullSafe(F.col("_h_old"))
-    return j.where(~same).select("TX_TIME_DAYS")
+    ``row_bound`` is the most rows that the windows of ``new`` can have.
+    """
+    t, c = _schedules(new)
+    hit = W.mark_terminal_windows(payments, t, schemas.TERMINAL_DAYS, row_bound=row_bound)
+    hit = W.mark_customer_windows(hit, c, schemas.CUSTOMER_DAYS, row_bound=row_bound)
+    found = F.when(F.col("compr_cust") == 1, 3).when(F.col("compr_term") == 1, 2)
+    hit = hit.withColumn("_found", found).where("_found IS NOT NULL").drop("compr_cust", "compr_term")
+    before = L.label_transactions(hit, *_schedules(earlier))
+    return before.where(F.col("_found") > F.col("TX_FRAUD_SCENARIO")).select("TX_TIME_DAYS").distinct()
 
 
 def start_label_upkeep(
@@ -97,28 +83,19 @@ def start_label_upkeep(
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/_schedules/epoch={epoch}")
-        seen = spark.read.schema(SCHEDULE_EVENTS_SCHEMA + ", epoch int").parquet(f"{table}/_schedules").where(
-            F.col("epoch") <= epoch
-        ).drop("epoch")
-        new = spark.read.parquet(f"{table}/_schedules/epoch={epoch}")
-        days = covered_days(new).persist()
-        span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if not span["n"]:
-            days.unpersist()
+        seen = spark.read.schema(SCHEDULE_EVENTS_SCHEMA + ", epoch int").parquet(f"{table}/_schedules")
+        new = seen.where(F.col("epoch") == epoch)
+        span = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        if span["lo"] is None:
             return
-        in_span = payments.where(F.col("TX_TIME_DAYS").between(span["lo"], span["hi"]))
-        day_set = F.broadcast(days) if span["n"] <= W.BROADCAST_ROW_LIMIT else days
-        affected = in_span.join(day_set, in_span["TX_TIME_DAYS"] == days["day"], "left_semi")
-        t, c = _schedules(seen)
-        relabelled = L.label_transactions(affected, t, c).persist()
-        current = read_label_table(spark, table).where(F.col("TX_TIME_DAYS").between(span["lo"], span["hi"]))
-        changed = changed_days(relabelled, current).persist()
-        changed.count()
-        changed_set = F.broadcast(changed) if span["n"] <= W.BROADCAST_ROW_LIMIT else changed
-        _write_days(relabelled.join(changed_set, "TX_TIME_DAYS", "left_semi"), table)
-        changed.unpersist()
-        relabelled.unpersist()
-        days.unpersist()
+        longest = max(schemas.TERMINAL_DAYS, schemas.CUSTOMER_DAYS)
+        last = span["hi"] + longest - 1
+        in_span = payments.where(F.col("TX_TIME_DAYS").between(span["lo"], last))
+        seen = seen.where((F.col("epoch") <= epoch) & F.col("day").between(span["lo"] - longest + 1, last))
+        changed = changed_days(in_span, new, seen.where(F.col("epoch") < epoch), span["n"] * 2 * longest)
+        days = [day for (day,) in changed.collect()]
+        if days:
+            _write_days(L.label_transactions(payments.where(F.col("TX_TIME_DAYS").isin(days)), *_schedules(seen)), table)
 
     writer = schedule_events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -92,6 +92,14 @@ def test_label_upkeep(spark, scratch):
     _same(SU.read_label_table(spark, table), PL.label_transactions(spark, d))
 
 
+def test_only_days_with_another_label_change(spark):
+    rows = [(1, 5, 10.0, 3), (1, 5, 10.0, 4), (2, 5, 10.0, 5), (2, 6, 10.0, 6), (3, 5, 10.0, 40), (3, 7, 10.0, 7)]
+    payments = spark.createDataFrame(rows, "CUSTOMER_ID long, TERMINAL_ID long, TX_AMOUNT double, TX_TIME_DAYS int")
+    earlier = spark.createDataFrame([("terminal", 6, 6, 0), ("customer", 1, 1, 4)], SU.SCHEDULE_EVENTS_SCHEMA)
+    new = spark.createDataFrame([("terminal", 5, 6, 3), ("customer", 3, None, 40)], SU.SCHEDULE_EVENTS_SCHEMA)
+    assert sorted(day for (day,) in SU.changed_days(payments, new, earlier, 200).collect()) == [3, 5, 40]
+
+
 def test_streams_read_tables_stored_as_folders(spark, scratch):
     src = sf_dir("sf0.001")
     for name in ("payments", "compromised_terminals", "compromised_customers"):
