@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlab.llm.words import Words, as_bytes, documents, hash_windows, hash_words, map_slices, slices, split_words
+from fraudlab.llm.words import ROW_SLICE_BYTES, Words, as_bytes, documents, hash_windows, hash_words, map_slices, slices, split_words
 
 PASSAGE, STEP = 64, 32
 PART = 48
@@ -228,7 +228,7 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def _searcher(shared):
     def run(batches):
         index, item_ids = shared.value
-        for part in slices(batches):
+        for part in slices(batches, size=ROW_SLICE_BYTES):
             words = plain_words(as_bytes(part.column("text")))
             hashes, owner = hash_words(words, lower=True).view(np.int64), words.owner()
             steps = (words.counts + STEP - 1) // STEP
